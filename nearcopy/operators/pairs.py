@@ -108,7 +108,8 @@ def _assign_tiles(df: DataFrame, group_cols: list[str], key: str, tile_rows: int
     )
 
 
-def _prepare(df: DataFrame, group_cols, key: str, payload: list[str], tile_rows: int):
+def _prepare(df: DataFrame, group_cols, key: str, payload: list[str], tile_rows: int | None):
+    tile_rows = tile_rows or (TILE_ROWS if payload else TILE_ROWS * 4)
     group_cols = list(group_cols or [])
     cols = [*group_cols, key, *payload]
     base = df.select(*cols)
@@ -134,7 +135,7 @@ def scan_pairs(
     width: int,
     group_cols=None,
     min_matches: int = 0,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
     key_a: str = "key_a",
     key_b: str = "key_b",
 ) -> DataFrame:
@@ -166,7 +167,7 @@ def scan_pairs(
     return _strip_group(out, groups)
 
 
-def list_pairs(df: DataFrame, key: str, group_cols=None, tile_rows: int = TILE_ROWS * 4,
+def list_pairs(df: DataFrame, key: str, group_cols=None, tile_rows: int | None = None,
                key_a: str = "key_a", key_b: str = "key_b") -> DataFrame:
     """Every unordered pair of distinct keys (within each group), no scores."""
     tiled, groups = _prepare(df, group_cols, key, [], tile_rows)
@@ -188,7 +189,7 @@ def list_pairs(df: DataFrame, key: str, group_cols=None, tile_rows: int = TILE_R
 
 
 def match_histogram(df: DataFrame, key: str, signature: str, width: int, group_cols=None,
-                    tile_rows: int = TILE_ROWS) -> DataFrame:
+                    tile_rows: int | None = None) -> DataFrame:
     """Number of pairs per match count ``0..width`` (within each group).
 
     Each tile reduces its pairs to ``width + 1`` counts, so nothing quadratic
@@ -214,7 +215,7 @@ def match_histogram(df: DataFrame, key: str, signature: str, width: int, group_c
 
 
 def best_partners(df: DataFrame, key: str, signature: str, width: int, k: int, group_cols=None,
-                  tile_rows: int = TILE_ROWS) -> DataFrame:
+                  tile_rows: int | None = None) -> DataFrame:
     """Per key, its ``k`` partners with the most equal slots (above 0).
 
     Ties go to the smaller partner key. Each tile keeps at most ``k`` partners
@@ -270,7 +271,7 @@ def best_partners(df: DataFrame, key: str, signature: str, width: int, k: int, g
 
 def verify_band_pairs(df: DataFrame, key: str, signature: str, width: int, bands: list[tuple[int, int]],
                       min_matches: int, group_cols, band_col: str = "band",
-                      tile_rows: int = TILE_ROWS, key_a: str = "key_a", key_b: str = "key_b") -> DataFrame:
+                      tile_rows: int | None = None, key_a: str = "key_a", key_b: str = "key_b") -> DataFrame:
     """Exact verification of LSH bucket members, each qualifying pair emitted once.
 
     ``df`` holds one row per (bucket, member), where the bucket is given by
@@ -331,7 +332,7 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, signature: str,
-                     width: int, min_matches: int = 0, tile_rows: int = TILE_ROWS) -> DataFrame:
+                     width: int, min_matches: int = 0, tile_rows: int | None = None) -> DataFrame:
     """Every (left, right) pair with at least ``min_matches`` equal slots.
 
     The two sides are blocked separately; a tile pairs one left block with one
@@ -341,6 +342,7 @@ def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key
     def blocked(df: DataFrame, key: str, side: int) -> DataFrame:
         return df.select(F.col(key).alias("_key"), F.col(signature).alias("_sig")).withColumn("_side", F.lit(side))
 
+    tile_rows = tile_rows or TILE_ROWS
     lb = blocked(left, left_key, 0)
     rb = blocked(right, right_key, 1)
     nl = lb.agg(F.count(F.lit(1)).alias("_nl"))

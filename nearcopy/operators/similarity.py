@@ -72,7 +72,7 @@ def _band_agreement(a: str, b: str, bounds) -> "F.Column":
 
 
 def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, min_match: int,
-                      hot_bucket: int = HOT_BUCKET) -> DataFrame:
+                      hot_bucket: int | None = None) -> DataFrame:
     """Verified pairs of distinct signatures that agree on at least one band.
 
     Each representative is bucketed once per band by a hash of its band slice.
@@ -81,6 +81,7 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
     the bounded tile scan. A pair is kept only by the bucket of its first
     agreeing band (exact slot equality), so every pair comes out once.
     """
+    hot_bucket = HOT_BUCKET if hot_bucket is None else hot_bucket
     band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
     banded = reps.select(*group_cols, "_rep", F.posexplode(band_values).alias("band", "_bucket"))
     bucket = [*group_cols, "band", "_bucket"]
