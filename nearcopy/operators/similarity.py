@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nearcopy.operators import pairs as pr
 from nearcopy.params import NUM_HASHES, min_matches
+from nearcopy.session import cut_lineage
 
 
 def slot_matches(sig_a, sig_b):
@@ -55,11 +56,16 @@ def collapse_identical(sigs: DataFrame, key: str, group_cols: list[str]) -> tupl
     search runs over distinct signatures only. Returns ``reps`` (group, ``_rep``,
     signature, ``_copies``) and ``members`` (group, key, ``_rep``). The grouping is
     a partial (map-side) aggregation, so a hot group of copies is pre-reduced.
+
+    Signatures are computed once and checkpointed to the shared checkpoint
+    folder, and so are both results: the search reads them several times, and
+    recomputing signatures (or losing an executor) would otherwise repeat the
+    hashing work.
     """
-    hashed = sigs.withColumn("_sh", F.xxhash64("signature"))
+    hashed = cut_lineage(sigs.withColumn("_sh", F.xxhash64("signature")))
     gkeys = [*group_cols, "_sh", "signature"]
-    reps = hashed.groupBy(*gkeys).agg(F.min(key).alias("_rep"), F.count(F.lit(1)).alias("_copies"))
-    members = hashed.join(reps.select(*gkeys, "_rep"), gkeys).select(*group_cols, key, "_rep")
+    reps = cut_lineage(hashed.groupBy(*gkeys).agg(F.min(key).alias("_rep"), F.count(F.lit(1)).alias("_copies")))
+    members = cut_lineage(hashed.join(reps.select(*gkeys, "_rep"), gkeys).select(*group_cols, key, "_rep"))
     return reps.drop("_sh"), members
 
 
@@ -128,8 +134,16 @@ def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str,
             "bands",
         )
     )
-    copies = members.join(reps.filter(F.col("_copies") >= 2).select(*group_cols, "_rep"), [*group_cols, "_rep"])
-    copy_pairs = pr.list_pairs(copies, key, group_cols=[*group_cols, "_rep"], key_a=key_a, key_b=key_b)
+    sized = members.join(reps.filter(F.col("_copies") >= 2).select(*group_cols, "_rep", "_copies"),
+                         [*group_cols, "_rep"])
+    # small groups of copies pair up by an equi-join; large ones go to bounded tiles
+    small = sized.filter(F.col("_copies") <= HOT_BUCKET).drop("_copies")
+    xa = small.withColumnRenamed(key, key_a)
+    xb = small.withColumnRenamed(key, key_b)
+    small_pairs = xa.join(xb, [*group_cols, "_rep"]).filter(F.col(key_a) < F.col(key_b)).select(*group_cols, key_a, key_b)
+    large = sized.filter(F.col("_copies") > HOT_BUCKET).drop("_copies")
+    large_pairs = pr.list_pairs(large, key, group_cols=[*group_cols, "_rep"], key_a=key_a, key_b=key_b)
+    copy_pairs = small_pairs.unionByName(large_pairs.select(*group_cols, key_a, key_b))
     copy_pairs = copy_pairs.select(
         *group_cols, key_a, key_b, F.lit(n).cast("long").alias("matches"),
         F.lit(bands_total).cast("int").alias("bands"),

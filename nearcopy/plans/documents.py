@@ -394,3 +394,17 @@ def cross_language_near_duplicates(spark: SparkSession, data_dir: str) -> DataFr
     return out.filter(~F.col("lang_a").eqNullSafe(F.col("lang_b"))).select(
         "doc_a", "doc_b", "lang_a", "lang_b", "similarity"
     )
+
+
+def folder_pair_scores(spark: SparkSession, roots: list[str], k: int = SHINGLE_SIZE, n: int = NUM_HASHES):
+    """Every pair of ``.txt`` files of one or more folder trees, scored; plus the unreadable files.
+
+    Returns ``(scores, errors)``; ``scores`` has ``doc_a, doc_b, matches,
+    similarity, line`` with the relative paths as keys.
+    """
+    from nearcopy.sources.folder import load_folders
+
+    texts, errors = load_folders(spark, roots)
+    sigs = docs.signatures(texts, ID, "text", k, n)
+    scored = sim.all_pair_scores(sigs, ID, n)
+    return scored.withColumn("line", sim.report_line("doc_a", "doc_b", "similarity")), errors
