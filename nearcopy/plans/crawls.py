@@ -380,3 +380,61 @@ def original_of_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         "entry_id", F.col("_first.entry_id").alias("original_id"), "cluster_size",
         (F.col("entry_id") == F.col("_first.entry_id")).alias("is_original"),
     )
+
+
+def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """For each crawl, near duplicates of its new or changed files in the root's corpus as it stood.
+
+    Fresh files of a crawl are the keys it loaded that the previous crawl of
+    the root (one with at least one listing) did not have, or had with other
+    bytes. The reference set is the root's merged corpus after that crawl:
+    each key's version is valid from the crawl that loaded it until a later
+    crawl loads different bytes. Every distinct text is signed once and
+    reused by all crawls; fresh files meet reference versions only through
+    shared LSH band buckets (lossless for the threshold), then the crawl's
+    validity window and the exact slot count are checked.
+    """
+    from nearcopy.params import min_matches
+
+    m = min_matches(threshold, NUM_HASHES)
+    order = _ordered_scans(spark, data_dir).select("scan_id", "prev_scan_id", F.struct("started_at", "scan_id").alias("_t"))
+    ver = _scan_versions(spark, data_dir).join(order, "scan_id")
+    # fresh keys: not in the previous crawl of the root, or with other bytes there
+    prev = ver.select(F.col("scan_id").alias("prev_scan_id"), "rel_path", F.col("_digest").alias("_prev_digest"))
+    fresh = ver.join(prev, ["prev_scan_id", "rel_path"], "left").filter(
+        F.col("_prev_digest").isNull() | (F.col("_prev_digest") != F.col("_digest"))
+    ).select("scan_id", "root", "rel_path", "_digest", "_t")
+    # versions: a new one starts whenever a key's bytes change between its loads
+    w = Window.partitionBy("root", "rel_path").orderBy("_t")
+    starts = ver.withColumn("_before", F.lag("_digest").over(w)).filter(
+        F.col("_before").isNull() | (F.col("_before") != F.col("_digest"))
+    )
+    versions = starts.withColumn("_until", F.lead("_t").over(w)).select(
+        "root", F.col("rel_path").alias("other_path"), F.col("_digest").alias("_odigest"),
+        F.col("_t").alias("_from"), "_until",
+    )
+    texts = ver.select("_digest", "text").dropDuplicates(["_digest"])
+    sigs = docs.with_signature(docs.canonicalize(docs.spread(texts, "_digest"), "text")).select("_digest", "signature")
+    sigs = sigs.checkpoint()
+    nb = NUM_HASHES - m + 1
+    bounds = sim.band_bounds(NUM_HASHES, nb)
+    band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
+    banded = sigs.select("_digest", F.posexplode(band_values).alias("band", "_bucket"))
+    fresh_b = fresh.join(banded, "_digest")
+    ver_b = versions.join(banded.withColumnRenamed("_digest", "_odigest"), "_odigest")
+    cand = fresh_b.join(ver_b, ["root", "band", "_bucket"]).filter(
+        (F.col("rel_path") != F.col("other_path"))
+        & (F.col("_from") <= F.col("_t"))
+        & (F.col("_until").isNull() | (F.col("_t") < F.col("_until")))
+    )
+    sa = sigs.select("_digest", F.col("signature").alias("_sa"))
+    sb = sigs.select(F.col("_digest").alias("_odigest"), F.col("signature").alias("_sb"))
+    checked = (
+        cand.join(sa, "_digest").join(sb, "_odigest")
+        .withColumn("_first", F.array_position(sim._band_agreement("_sa", "_sb", bounds), True) - 1)
+        .withColumn("matches", sim.slot_matches("_sa", "_sb"))
+        .filter((F.col("_first") == F.col("band")) & (F.col("matches") >= m))
+    )
+    return checked.select(
+        "scan_id", "rel_path", "other_path", (F.col("matches") / F.lit(float(NUM_HASHES))).alias("similarity")
+    )
