@@ -345,22 +345,18 @@ def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key
     tile_rows = tile_rows or TILE_ROWS
     lb = blocked(left, left_key, 0)
     rb = blocked(right, right_key, 1)
-    nl = lb.agg(F.count(F.lit(1)).alias("_nl"))
-    nr = rb.agg(F.count(F.lit(1)).alias("_nr"))
-    # one row each: the block counts of the two sides
-    counts = nl.crossJoin(nr).select(
-        F.greatest(F.lit(1), F.ceil(F.col("_nl") / F.lit(tile_rows))).cast("int").alias("_bl"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(tile_rows))).cast("int").alias("_br"),
+    # block counts of the two sides: two scalar counts, passed on as literals
+    bl = max(1, -(-left.count() // tile_rows))
+    br = max(1, -(-right.count() // tile_rows))
+    lt = lb.select(
+        "*", F.pmod(F.xxhash64("_key"), F.lit(bl)).cast("int").alias("_lo"),
+        F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("_hi"),
     )
-    lt = lb.crossJoin(F.broadcast(counts)).select(
-        "*", F.pmod(F.xxhash64("_key"), F.col("_bl")).cast("int").alias("_lo"),
-        F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_hi"),
+    rt = rb.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))).alias("_lo"),
+        F.pmod(F.xxhash64("_key"), F.lit(br)).cast("int").alias("_hi"),
     )
-    rt = rb.crossJoin(F.broadcast(counts)).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_lo"),
-        F.pmod(F.xxhash64("_key"), F.col("_br")).cast("int").alias("_hi"),
-    )
-    tiled = lt.unionByName(rt).drop("_bl", "_br")
+    tiled = lt.unionByName(rt)
     lt_type = left.schema[left_key].dataType
     rt_type = right.schema[right_key].dataType
     schema = T.StructType([

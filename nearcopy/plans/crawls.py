@@ -178,34 +178,43 @@ def duplicate_rate_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digest(col: str = "text"):
+    """SHA-256 of the UTF-8 bytes: byte-identical texts are grouped by digest, so
+    the shuffle moves 32 bytes per file instead of the text."""
+    return F.sha2(F.col(col).cast("binary"), 256)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of two or more current files with byte-identical text."""
-    current = merge_corpora(spark, data_dir)
-    grouped = current.groupBy(F.xxhash64("text").alias("_h"), "text").agg(
+    current = merge_corpora(spark, data_dir).select(
+        "root", "rel_path", _digest().alias("_d"), F.octet_length("text").cast("long").alias("_bytes")
+    )
+    grouped = current.groupBy("_d").agg(
         F.min(F.struct("root", "rel_path")).alias("_first"),
         F.count(F.lit(1)).alias("files"),
         F.count_distinct("root").alias("roots"),
+        F.max("_bytes").alias("bytes"),
     )
     return grouped.filter(F.col("files") >= 2).select(
         F.col("_first.root").alias("first_root"),
         F.col("_first.rel_path").alias("first_path"),
         "files",
         F.col("roots").cast("long").alias("roots"),
-        F.octet_length("text").cast("long").alias("bytes"),
+        "bytes",
     )
 
 
 def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root, bytes freed by keeping one copy of each byte-identical current file."""
-    current = merge_corpora(spark, data_dir).withColumn("_h", F.xxhash64("text"))
-    keeper = current.groupBy("_h", "text").agg(F.min(F.struct("root", "rel_path")).alias("_keep"))
-    marked = current.join(keeper, ["_h", "text"]).withColumn(
-        "_redundant", F.struct("root", "rel_path") != F.col("_keep")
+    current = merge_corpora(spark, data_dir).select(
+        "root", "rel_path", _digest().alias("_d"), F.octet_length("text").cast("long").alias("_bytes")
     )
+    keeper = current.groupBy("_d").agg(F.min(F.struct("root", "rel_path")).alias("_keep"))
+    marked = current.join(keeper, "_d").withColumn("_redundant", F.struct("root", "rel_path") != F.col("_keep"))
     return marked.groupBy("root").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.col("_redundant").cast("long")).alias("redundant"),
-        F.coalesce(F.sum(F.when(F.col("_redundant"), F.octet_length("text"))), F.lit(0)).cast("long").alias("reclaim_bytes"),
+        F.coalesce(F.sum(F.when(F.col("_redundant"), F.col("_bytes"))), F.lit(0)).cast("long").alias("reclaim_bytes"),
     )
 
 
@@ -222,8 +231,14 @@ def scan_health(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum((F.col("finished_at").isNotNull() & (F.col("listed_at") > F.col("finished_at"))).cast("long")).alias("late"),
         )
     )
-    loaded = crawl.load_texts(files).groupBy("scan_id").agg(F.count(F.lit(1)).alias("loaded"))
-    errors = crawl.load_errors(files).groupBy("scan_id").agg(F.count(F.lit(1)).alias("errors"))
+    # one pass over the file bytes gives both loaded keys and load failures
+    keys = crawl.selected_entries(files).groupBy("scan_id", "root", "rel_path").agg(
+        F.max(F.struct("listed_at", "entry_id", "loads")).alias("_k"),
+        F.sum((~F.col("loads")).cast("long")).alias("_failed"),
+    )
+    per_scan = keys.groupBy("scan_id").agg(
+        F.sum(F.col("_k.loads").cast("long")).alias("loaded"), F.sum("_failed").alias("errors")
+    )
     out = (
         scans.select(
             "scan_id", "status",
@@ -231,8 +246,7 @@ def scan_health(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.unix_micros("finished_at") - F.unix_micros("started_at")).cast("double").alias("_us"),
         )
         .join(entries, "scan_id", "left")
-        .join(loaded, "scan_id", "left")
-        .join(errors, "scan_id", "left")
+        .join(per_scan, "scan_id", "left")
         .fillna(0, ["entries", "late", "loaded", "errors"])
     )
     return out.select(

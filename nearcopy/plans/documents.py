@@ -212,11 +212,12 @@ def empty_signature_documents(spark: SparkSession, data_dir: str, k: int = SHING
 
 def canonical_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose canonical text is shared with another document."""
-    canon = _canonical(spark, data_dir).withColumn("_h", F.xxhash64(docs.CANONICAL))
-    groups = canon.groupBy("_h", docs.CANONICAL).agg(
+    # grouped by the SHA-256 of the canonical text: 32 bytes per document cross the shuffle
+    canon = _canonical(spark, data_dir).select(ID, F.sha2(F.col(docs.CANONICAL).cast("binary"), 256).alias("_d"))
+    groups = canon.groupBy("_d").agg(
         F.min(ID).alias("group_id"), F.count(F.lit(1)).alias("group_size")
     ).filter(F.col("group_size") >= 2)
-    return canon.join(groups, ["_h", docs.CANONICAL]).select(ID, "group_id", "group_size")
+    return canon.join(groups, "_d").select(ID, "group_id", "group_size")
 
 
 def approx_distinct_shingles(spark: SparkSession, data_dir: str) -> DataFrame:

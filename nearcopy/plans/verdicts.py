@@ -130,9 +130,10 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quality(labelled: DataFrame, thresholds: list[float], n: int = NUM_HASHES) -> DataFrame:
     """tp/fp/fn, precision, recall and f1 of ``matches >= m(t)`` for each threshold."""
     spark = labelled.sparkSession
-    cuts = spark.createDataFrame([(float(t), min_matches(t, n)) for t in thresholds], "threshold double, _m int")
-    # every labelled pair is judged at every threshold: thresholds are a small fixed list
-    graded = labelled.crossJoin(F.broadcast(cuts)).withColumn(
+    cuts = [(float(t), min_matches(t, n)) for t in thresholds]
+    # every labelled pair is judged at every threshold of the (short, fixed) list
+    grid = F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), F.lit(m).alias("_m")) for t, m in cuts]))
+    graded = labelled.select("*", grid.alias("_cut")).select("*", "_cut.threshold", "_cut._m").withColumn(
         "_pred", F.coalesce(F.col("matches") >= F.col("_m"), F.lit(False))
     )
     counts = graded.groupBy("threshold").agg(
@@ -140,7 +141,8 @@ def _quality(labelled: DataFrame, thresholds: list[float], n: int = NUM_HASHES)
         F.sum((F.col("_pred") & ~F.col("label")).cast("long")).alias("fp"),
         F.sum((~F.col("_pred") & F.col("label")).cast("long")).alias("fn"),
     )
-    counts = cuts.select("threshold").join(counts, "threshold", "left").fillna(0, ["tp", "fp", "fn"])
+    every = spark.createDataFrame([(t,) for t, _ in cuts], "threshold double")
+    counts = every.join(counts, "threshold", "left").fillna(0, ["tp", "fp", "fn"])
     p = F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp")))
     r = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
     out = counts.withColumn("precision", p).withColumn("recall", r)
