@@ -71,6 +71,50 @@ FROM scans s
 """
 
 
+SELECTION_AUDIT_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_replace(root, '/+$', '') AS nroot,
+         entry_kind = 'file' AND (CASE WHEN rel_path = '' THEN regexp_replace(root, '/+$', '') ELSE rel_path END) LIKE '%.txt' AS sel
+  FROM text_files
+),
+r AS (
+  SELECT entry_id, row_number() OVER (PARTITION BY scan_id, nroot, rel_path ORDER BY listed_at DESC, entry_id DESC) AS rn
+  FROM f WHERE sel
+),
+t AS (
+  SELECT f.scan_id, f.size_bytes,
+         CASE WHEN entry_kind <> 'file' THEN 'not a file'
+              WHEN NOT ((CASE WHEN rel_path = '' THEN nroot ELSE rel_path END) LIKE '%.txt') THEN 'not txt'
+              WHEN read_error IS NOT NULL OR content IS NULL THEN 'read error'
+              WHEN try(decode(content)) IS NULL THEN 'invalid utf-8'
+              WHEN r.rn > 1 THEN 'repeat listing'
+              ELSE 'loaded' END AS reason
+  FROM f LEFT JOIN r USING (entry_id)
+)
+SELECT scan_id, reason, count(*) AS entries, CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
+FROM t GROUP BY scan_id, reason
+"""
+
+FILE_VERSION_HISTORY_SQL = r"""
+WITH l AS (""" + LOAD_TEXTS_SQL + r"""),
+e AS (""" + LOAD_ERRORS_SQL + r"""),
+h AS (
+  SELECT l.root, l.rel_path, count(*) AS scans_loaded, count(DISTINCT l.text) AS versions,
+         min(s.started_at) AS first_seen, max(s.started_at) AS last_seen
+  FROM l JOIN scans s USING (scan_id) GROUP BY l.root, l.rel_path
+)
+SELECT h.*, (SELECT count(*) FROM e WHERE e.root = h.root AND e.rel_path = h.rel_path) AS failed_reads
+FROM h
+"""
+
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH c AS (""" + MERGE_CORPORA_SQL + r""")
+SELECT arg_min(root, (root, rel_path)) AS first_root, arg_min(rel_path, (root, rel_path)) AS first_path,
+       count(*) AS files, count(DISTINCT root) AS roots, max(octet_length(encode(text))) AS bytes
+FROM c GROUP BY text HAVING count(*) >= 2
+"""
+
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_files")

@@ -17,6 +17,39 @@ from nearcopy.params import NUM_HASHES, SHINGLE_SIZE, min_matches
 from nearcopy.sources import crawl
 from nearcopy.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables registered as views under their names) for some jobs below.
+VERDICT_VALIDATION_SQL = r"""
+WITH known AS (SELECT DISTINCT entry_id FROM text_files),
+txt AS (SELECT DISTINCT entry_id FROM text_files
+        WHERE entry_kind = 'file' AND content IS NOT NULL AND try(decode(content)) IS NOT NULL)
+SELECT v.verdict_id,
+       CASE WHEN v.entry_a = v.entry_b THEN 'self pair'
+            WHEN v.entry_a NOT IN (SELECT entry_id FROM known) OR v.entry_b NOT IN (SELECT entry_id FROM known) THEN 'unknown entry'
+            WHEN v.is_duplicate IS NULL THEN 'no verdict'
+            WHEN v.entry_a NOT IN (SELECT entry_id FROM txt) OR v.entry_b NOT IN (SELECT entry_id FROM txt) THEN 'no text'
+       END AS problem
+FROM pair_verdicts v
+"""
+
+VERDICT_CONSENSUS_SQL = r"""
+WITH ok AS (
+  SELECT v.* FROM pair_verdicts v JOIN (""" + VERDICT_VALIDATION_SQL + r""") c USING (verdict_id)
+  WHERE c.problem IS NULL
+),
+latest AS (
+  SELECT least(entry_a, entry_b) AS entry_lo, greatest(entry_a, entry_b) AS entry_hi,
+         lower(trim(reviewer)) AS reviewer,
+         arg_max(is_duplicate, (judged_at, verdict_id)) AS is_duplicate
+  FROM ok GROUP BY 1, 2, 3
+)
+SELECT entry_lo, entry_hi, CAST(sum(CASE WHEN is_duplicate THEN 1 ELSE 0 END) AS BIGINT) AS yes,
+       CAST(sum(CASE WHEN is_duplicate THEN 0 ELSE 1 END) AS BIGINT) AS no,
+       CASE WHEN sum(CASE WHEN is_duplicate THEN 1 ELSE -1 END) > 0 THEN true
+            WHEN sum(CASE WHEN is_duplicate THEN 1 ELSE -1 END) < 0 THEN false END AS label
+FROM latest GROUP BY 1, 2
+"""
+
+
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pair_verdicts")

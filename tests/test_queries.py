@@ -125,3 +125,23 @@ def test_threshold_quality_counts(spark, small_dir):
         positives = verdicts.verdict_consensus(spark, small_dir).filter("label").count()
         assert r.tp + r.fn == positives
         assert r.tp + r.fp <= labelled
+
+
+from nearcopy.streaming import events as ev
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (crawls.selection_audit, crawls.SELECTION_AUDIT_SQL, ["scan_id", "reason"]),
+    (crawls.file_version_history, crawls.FILE_VERSION_HISTORY_SQL, ["root", "rel_path"]),
+    (crawls.exact_duplicate_groups, crawls.EXACT_DUPLICATE_GROUPS_SQL, ["first_root", "first_path"]),
+    (verdicts.verdict_validation, verdicts.VERDICT_VALIDATION_SQL, ["verdict_id"]),
+    (verdicts.verdict_consensus, verdicts.VERDICT_CONSENSUS_SQL, ["entry_lo", "entry_hi"]),
+    (ev.current_file_state, ev.CURRENT_FILE_STATE_SQL, ["root", "rel_path"]),
+    (ev.events_per_hour, ev.EVENTS_PER_HOUR_SQL, ["root", "window_start"]),
+    (ev.late_event_counts, ev.LATE_EVENT_COUNTS_SQL, ["root"]),
+])
+def test_more_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
+    out = job(spark, mid_dir)
+    if "usable" in out.columns:
+        out = out.drop("usable")
+    _same(out, _duck(mid_dir, sql), key)
