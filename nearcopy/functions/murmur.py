@@ -6,7 +6,8 @@ computes those hashes with NumPy inside Spark tasks: the shingles of a whole
 Arrow batch are described as ``(start, length)`` ranges into one byte buffer,
 grouped by their number of 4-byte blocks, and hashed for all seeds in one
 broadcasted pass per block. The per-block premix does not depend on the seed,
-so it is done once per shingle rather than once per seed.
+so it is done once per shingle rather than once per seed, and a string that
+occurs many times in a batch is hashed only once.
 
 Results are bit-identical to the standard algorithm (Austin Appleby's
 ``MurmurHash3_x86_32``) and are returned as signed 32-bit integers.
@@ -15,6 +16,8 @@ Results are bit-identical to the standard algorithm (Austin Appleby's
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Constants of MurmurHash3 x86_32: block multipliers, the per-block add, and
 # the two finalizer multipliers.
@@ -27,8 +30,9 @@ _F2 = np.uint32(0xC2B2AE35)
 
 INT_MAX = np.int32(2147483647)
 
-# Bound on rows x seeds held in one intermediate matrix (about 16 MB of uint32).
-_CELLS_PER_CHUNK = 4_000_000
+# Bound on rows x seeds held in one intermediate matrix (1 MB of uint32): the
+# hash runs a dozen passes over it, which is fastest while it stays in cache.
+_CELLS_PER_CHUNK = 1 << 18
 
 
 def _rotl(x: np.ndarray, r: int) -> np.ndarray:
@@ -57,21 +61,30 @@ def _gather_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, nwo
 
 
 def _hash_block_group(words: np.ndarray, lengths: np.ndarray, nblocks: int, seeds: np.ndarray) -> np.ndarray:
-    """Hash rows that all have ``nblocks`` full blocks; ``words`` holds the tail as its last word."""
+    """Hash rows that all have ``nblocks`` full blocks; ``words`` holds the tail as its last word.
+
+    The seed matrix is updated in place with one scratch matrix, so each step
+    is a single pass over memory that fits the CPU cache (see ``_CELLS_PER_CHUNK``).
+    """
     k = _premix(words)  # premix(0) == 0, so an empty tail leaves h unchanged
     h = np.empty((len(words), len(seeds)), dtype=np.uint32)
     h[:] = seeds[None, :]
+    t = np.empty_like(h)
     for j in range(nblocks):
         h ^= k[:, j, None]
-        h = _rotl(h, 13)
-        h = h * _M5 + _N1
+        np.right_shift(h, np.uint32(19), out=t)
+        h <<= np.uint32(13)
+        h |= t
+        h *= _M5
+        h += _N1
     h ^= k[:, nblocks, None]
     h ^= lengths.astype(np.uint32)[:, None]
-    h ^= h >> np.uint32(16)
-    h *= _F1
-    h ^= h >> np.uint32(13)
-    h *= _F2
-    h ^= h >> np.uint32(16)
+    for shift, mult in ((16, _F1), (13, _F2)):
+        np.right_shift(h, np.uint32(shift), out=t)
+        h ^= t
+        h *= mult
+    np.right_shift(h, np.uint32(16), out=t)
+    h ^= t
     return h
 
 
@@ -105,6 +118,27 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, num_s
     return out
 
 
+def _distinct_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+    """Distinct byte strings among the ranges: ``(bytes, offsets, index_of_each_range)``.
+
+    Natural text repeats many shingles ("of the", boilerplate, copied
+    passages), so each distinct string is hashed once per batch; Arrow's
+    dictionary encoding finds them without Python objects.
+    """
+    total = int(lengths.sum())
+    first = np.cumsum(lengths) - lengths
+    flat = data[np.repeat(starts - first, lengths) + np.arange(total, dtype=np.int64)]
+    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
+    ranges = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(flat)]
+    )
+    encoded = pc.dictionary_encode(ranges)
+    uniq = encoded.dictionary
+    u_offsets = np.frombuffer(uniq.buffers()[1], dtype=np.int64)[uniq.offset : uniq.offset + len(uniq) + 1]
+    u_data = np.frombuffer(uniq.buffers()[2], dtype=np.uint8) if uniq.buffers()[2] is not None else flat[:0]
+    return u_data, u_offsets, encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def min_hash_ranges(
     data: np.ndarray,
     starts: np.ndarray,
@@ -117,20 +151,21 @@ def min_hash_ranges(
 
     ``owner[i]`` names the row (document) that range ``i`` belongs to; it must
     be non-decreasing. Owners without ranges keep ``2147483647`` in every slot,
-    the value MinHash starts from.
+    the value MinHash starts from. Repeated strings are hashed once.
     """
     starts = np.asarray(starts, dtype=np.int64)
     lengths = np.asarray(lengths, dtype=np.int64)
     owner = np.asarray(owner, dtype=np.int64)
-    seeds = np.arange(num_seeds, dtype=np.uint32)
     out = np.full((num_owners, num_seeds), INT_MAX, dtype=np.int32)
-    for b, idx in _iter_groups(lengths, num_seeds):
-        words = _gather_words(data, starts[idx], lengths[idx], b + 1)
-        h = _hash_block_group(words, lengths[idx], b, seeds).view(np.int32)
-        own = owner[idx]
-        cut = np.flatnonzero(np.diff(own)) + 1
-        seg_start = np.concatenate(([0], cut))
-        mins = np.minimum.reduceat(h, seg_start, axis=0)
+    if len(starts) == 0:
+        return out
+    u_data, u_offsets, which = _distinct_ranges(data, starts, lengths)
+    hashes = hash_ranges(u_data, u_offsets[:-1], np.diff(u_offsets), num_seeds)
+    step = max(1, 4 * _CELLS_PER_CHUNK // max(1, num_seeds))
+    for lo in range(0, len(which), step):
+        own = owner[lo : lo + step]
+        seg_start = np.concatenate(([0], np.flatnonzero(np.diff(own)) + 1))
+        mins = np.minimum.reduceat(hashes[which[lo : lo + step]], seg_start, axis=0)
         who = own[seg_start]
         out[who] = np.minimum(out[who], mins)
     return out

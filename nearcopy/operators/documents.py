@@ -25,9 +25,10 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
 
     A table stored as one large row group is read by one task; hash-partition
     it by ``key`` (deterministic, so retried tasks see the same rows) when it
-    has fewer partitions than the cluster has cores.
+    has fewer partitions than the cluster has cores. Twice as many tasks as
+    cores keeps one long document from holding up a whole stage.
     """
-    target = default_parallelism(df.sparkSession)
+    target = 2 * default_parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
