@@ -83,10 +83,17 @@ def shingles_of_words(word_list: Column | str, k: int) -> Column:
     return F.when(n >= k, F.array_distinct(windows)).otherwise(empty_list)
 
 
-def with_word_barrier(df, words_expr: Column, name: str):
-    """Add ``name`` as a materialised word array.
+def pinned(df, expr: Column, name: str):
+    """Add ``name`` as a materialised value of ``expr``.
 
-    A one-element ``explode`` is an optimizer barrier: later lambdas that read
-    ``name`` see a column, not the regex and split chain that produced it.
+    A one-element ``explode`` is an optimizer barrier: later lambdas, filters
+    and projections that read ``name`` see a column, not the chain that
+    produced it, so the chain runs once per row and is never pushed below a
+    repartition or duplicated into a filter.
     """
-    return df.withColumn(name, F.explode(F.array(words_expr)))
+    return df.withColumn(name, F.explode(F.array(expr)))
+
+
+def with_word_barrier(df, words_expr: Column, name: str):
+    """Add ``name`` as a materialised word array (see ``pinned``)."""
+    return pinned(df, words_expr, name)

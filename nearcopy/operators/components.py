@@ -13,24 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearcopy.session import checkpoint_root
+from nearcopy.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``node, component`` for every node that appears in ``edges``.
 
-    ``component`` is the smallest node id reachable from the node.
+    ``component`` is the smallest node id reachable from the node. Rounds run
+    until no label changes; each round strictly lowers some label, so the loop
+    ends, and there is no round limit that could stop it early with wrong labels.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = cut_lineage(both, "component-edges")
     labels = (
         both.groupBy("u").agg(F.min("v").alias("_m"))
         .select(F.col("u").alias("node"), F.least("u", "_m").alias("label"))
-        .checkpoint()
     )
-    for _ in range(max_rounds):
+    labels = cut_lineage(labels, "component-labels")
+    while True:
         pulled = both.join(labels.select(F.col("node").alias("u"), F.col("label").alias("_lu")), "u").groupBy(
             "v"
         ).agg(F.min("_lu").alias("_min"))
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         jumped = stepped.join(
             stepped.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left"
         ).select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
+        new_labels = cut_lineage(jumped, "component-labels")
         settled = (
             new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
             .filter(F.col("label") != F.col("_old"))

@@ -35,8 +35,13 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def canonicalize(df: DataFrame, text_col: str = "text", out: str = CANONICAL) -> DataFrame:
-    """Add the canonical matching text of ``text_col`` as ``out``."""
-    return df.withColumn(out, tx.canonical_text(text_col))
+    """Add the canonical matching text of ``text_col`` as ``out``.
+
+    The value is pinned (``functions.text.pinned``): a filter on something
+    derived from it, such as "has at least k words", would otherwise be pushed
+    below the repartition and re-run the NFD UDF and both regexes.
+    """
+    return tx.pinned(df, tx.canonical_text(text_col), out)
 
 
 def tokenize(df: DataFrame, id_col: str = "doc_id", canonical_col: str = CANONICAL) -> DataFrame:

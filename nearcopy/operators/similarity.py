@@ -57,15 +57,15 @@ def collapse_identical(sigs: DataFrame, key: str, group_cols: list[str]) -> tupl
     signature, ``_copies``) and ``members`` (group, key, ``_rep``). The grouping is
     a partial (map-side) aggregation, so a hot group of copies is pre-reduced.
 
-    Signatures are computed once and checkpointed to the shared checkpoint
-    folder, and so are both results: the search reads them several times, and
-    recomputing signatures (or losing an executor) would otherwise repeat the
-    hashing work.
+    Signatures are computed once and written to the shared checkpoint folder:
+    the search reads them several times, and recomputing them (or losing an
+    executor) would otherwise repeat the hashing work. ``reps`` and ``members``
+    are cheap aggregations over that stored table and are not stored again.
     """
-    hashed = cut_lineage(sigs.withColumn("_sh", F.xxhash64("signature")))
+    hashed = cut_lineage(sigs.withColumn("_sh", F.xxhash64("signature")), "signatures")
     gkeys = [*group_cols, "_sh", "signature"]
-    reps = cut_lineage(hashed.groupBy(*gkeys).agg(F.min(key).alias("_rep"), F.count(F.lit(1)).alias("_copies")))
-    members = cut_lineage(hashed.join(reps.select(*gkeys, "_rep"), gkeys).select(*group_cols, key, "_rep"))
+    reps = hashed.groupBy(*gkeys).agg(F.min(key).alias("_rep"), F.count(F.lit(1)).alias("_copies"))
+    members = hashed.join(reps.select(*gkeys, "_rep"), gkeys).select(*group_cols, key, "_rep")
     return reps.drop("_sh"), members
 
 

@@ -16,6 +16,7 @@ from nearcopy.operators import documents as docs
 from nearcopy.operators import similarity as sim
 from nearcopy.operators.components import connected_components
 from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE
+from nearcopy.session import cut_lineage
 from nearcopy.sources import crawl
 from nearcopy.sources.tables import read_table
 
@@ -473,7 +474,7 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     )
     texts = ver.select("_digest", "text").dropDuplicates(["_digest"])
     sigs = docs.with_signature(docs.canonicalize(docs.spread(texts, "_digest"), "text")).select("_digest", "signature")
-    sigs = sigs.checkpoint()
+    sigs = cut_lineage(sigs, "version-signatures")
     nb = NUM_HASHES - m + 1
     bounds = sim.band_bounds(NUM_HASHES, nb)
     band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])

@@ -55,10 +55,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/nearcopy-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (written to the shared checkpoint folder)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared checkpoint folder and read it back.
+
+    Later stages start from the stored table, so a lost executor costs a
+    re-read rather than a recomputation of everything before it. The plan runs
+    exactly once: an eager ``checkpoint()`` of an unpersisted DataFrame runs it
+    twice (one job to count, another to write the files).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def default_parallelism(spark: SparkSession) -> int:
