@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearcopy.session import cut_lineage
+
 TILE_ROWS = 1024
 _GROUP = "_pair_group"
 
@@ -39,14 +41,47 @@ def _signature_matrix(col: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray
     return values.reshape(len(col), width)
 
 
-def matches_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``m[i, j]`` = number of slots where signature ``a[i]`` equals ``b[j]``."""
+def _dense_matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     m = np.zeros((len(a), len(b)), dtype=np.int16)
     for s in range(a.shape[1]):
         m += a[:, s, None] == b[None, :, s]
     return m
 
 
+# Above this share of equal (pair, slot) cells a tile is compared slot by slot.
+_DENSE_SHARE = 1 / 32
+
+
+def matches_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``m[i, j]`` = number of slots where signature ``a[i]`` equals ``b[j]``.
+
+    Equal slots are rare between unrelated documents, so each ``(slot, value)``
+    of ``a`` is looked up among the sorted ``(slot, value)`` keys of ``b``: the
+    work grows with the number of equal slots rather than with every slot of
+    every pair. A tile full of copies, where that number approaches the full
+    matrix, is compared slot by slot instead, which bounds memory.
+    """
+    ma, mb, n = len(a), len(b), a.shape[1]
+    if ma == 0 or mb == 0 or n == 0:
+        return np.zeros((ma, mb), dtype=np.int16)
+    slot = (np.arange(n, dtype=np.int64) << 32)[None, :]
+    ka = ((a.astype(np.int64) & 0xFFFFFFFF) | slot).ravel()
+    kb = ((b.astype(np.int64) & 0xFFFFFFFF) | slot).ravel()
+    order = np.argsort(kb)
+    sorted_b = kb[order]
+    lo = np.searchsorted(sorted_b, ka, "left")
+    cnt = np.searchsorted(sorted_b, ka, "right") - lo
+    total = int(cnt.sum())
+    if total > _DENSE_SHARE * ma * mb * n:
+        return _dense_matches(a, b)
+    hit = np.flatnonzero(cnt)
+    c = cnt[hit]
+    rows = np.repeat(hit // n, c)
+    pos = np.repeat(lo[hit] - (np.cumsum(c) - c), c) + np.arange(total, dtype=np.int64)
+    cols = order[pos] // n
+    return np.bincount(rows * mb + cols, minlength=ma * mb).astype(np.int16).reshape(ma, mb)
+
+
 def _ranks(keys: pa.Array) -> np.ndarray:
     order = pc.sort_indices(keys).to_numpy()
     ranks = np.empty(len(order), dtype=np.int64)
@@ -109,10 +144,17 @@ def _assign_tiles(df: DataFrame, group_cols: list[str], key: str, tile_rows: int
 
 
 def _prepare(df: DataFrame, group_cols, key: str, payload: list[str], tile_rows: int | None):
+    """Store the scan input once, then assign its rows to tiles.
+
+    The input is read twice (group sizes, then rows), and it is usually the
+    output of the signature UDFs; storing keys and signatures (a few hundred
+    bytes per row) below the checkpoint folder keeps them from being computed
+    twice and lets a lost executor resume from the stored table.
+    """
     tile_rows = tile_rows or (TILE_ROWS if payload else TILE_ROWS * 4)
     group_cols = list(group_cols or [])
     cols = [*group_cols, key, *payload]
-    base = df.select(*cols)
+    base = cut_lineage(df.select(*cols), "pair-scan-input")
     if not group_cols:
         base = base.withColumn(_GROUP, F.lit(0))
         group_cols = [_GROUP]
@@ -120,6 +162,19 @@ def _prepare(df: DataFrame, group_cols, key: str, payload: list[str], tile_rows:
     return tiled, group_cols
 
 
+def _by_tile(tiled: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Hash-partition tile rows by tile into a fixed number of partitions.
+
+    Tiles are CPU-heavy but small in bytes, so adaptive execution would merge
+    their shuffle partitions into a few tasks; a repartition by number keeps
+    at least two tasks per core (or ``spark.sql.shuffle.partitions``, if
+    larger) and already satisfies the grouping that follows.
+    """
+    spark = tiled.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return tiled.repartition(n, *group_cols, "_lo", "_hi")
+
+
 def _strip_group(out: DataFrame, group_cols: list[str]) -> DataFrame:
     return out.drop(_GROUP) if _GROUP in group_cols else out
 
@@ -163,7 +218,7 @@ def scan_pairs(
         cols.update({key_a: a, key_b: b, "matches": pa.array(m[i, j].astype(np.int64))})
         return pa.table(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
 
-    out = tiled.groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
+    out = _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
     return _strip_group(out, groups)
 
 
@@ -184,7 +239,7 @@ def list_pairs(df: DataFrame, key: str, group_cols=None, tile_rows: int | None =
         cols.update({key_a: a, key_b: b})
         return pa.table(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
 
-    out = tiled.groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
+    out = _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
     return _strip_group(out, groups)
 
 
@@ -209,7 +264,7 @@ def match_histogram(df: DataFrame, key: str, signature: str, width: int, group_c
         cols.update({"matches": pa.array(np.arange(width + 1, dtype=np.int64)), "pairs": pa.array(counts.astype(np.int64))})
         return pa.table(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
 
-    out = tiled.groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
+    out = _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
     out = out.groupBy(*groups, "matches").agg(F.sum("pairs").alias("pairs"))
     return _strip_group(out, groups)
 
@@ -263,7 +318,7 @@ def best_partners(df: DataFrame, key: str, signature: str, width: int, k: int, g
 
     from pyspark.sql import Window
 
-    cand = tiled.groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
+    cand = _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
     w = Window.partitionBy(*groups, "key").orderBy(F.col("matches").desc(), F.col("other").asc())
     out = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return _strip_group(out.select(*groups, "key", "rank", "other", "matches"), groups)
@@ -312,7 +367,7 @@ def verify_band_pairs(df: DataFrame, key: str, signature: str, width: int, bands
                      "bands": pa.array(agreeing, type=pa.int32())})
         return pa.table(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
 
-    return tiled.groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
+    return _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -343,6 +398,9 @@ def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key
         return df.select(F.col(key).alias("_key"), F.col(signature).alias("_sig")).withColumn("_side", F.lit(side))
 
     tile_rows = tile_rows or TILE_ROWS
+    # each side is counted and then read again: store it once
+    left = cut_lineage(left.select(left_key, signature), "cross-scan-left")
+    right = cut_lineage(right.select(right_key, signature), "cross-scan-right")
     lb = blocked(left, left_key, 0)
     rb = blocked(right, right_key, 1)
     # block counts of the two sides: two scalar counts, passed on as literals
@@ -377,4 +435,4 @@ def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key
             "matches": pa.array(m[i, j].astype(np.int64)),
         }, schema=out_schema)
 
-    return tiled.groupBy("_lo", "_hi").applyInArrow(run, schema)
+    return _by_tile(tiled, []).groupBy("_lo", "_hi").applyInArrow(run, schema)

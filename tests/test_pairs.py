@@ -135,3 +135,27 @@ def test_list_pairs_count(spark, small_tiles):
     assert len(got) == 40 * 39 // 2
     assert all(r.a < r.b for r in got)
     assert len({(r.a, r.b) for r in got}) == len(got)
+
+
+@pytest.mark.parametrize("copies", [0, 40, 300])
+def test_matches_matrix_equals_slot_by_slot_count(copies):
+    rng = np.random.default_rng(copies)
+    # small value range so unrelated rows also share some slots
+    a = rng.integers(-50, 50, size=(300, 24)).astype(np.int32)
+    b = rng.integers(-50, 50, size=(200, 24)).astype(np.int32)
+    a[:copies] = a[0]
+    b[: min(copies, len(b))] = a[0]
+    expected = (a[:, None, :] == b[None, :, :]).sum(axis=2)
+    assert (pr.matches_matrix(a, b) == expected).all()
+    assert pr.matches_matrix(a[:0], b).shape == (0, 200)
+    assert pr.matches_matrix(a, b[:0]).shape == (300, 0)
+
+
+def test_matches_matrix_full_int_range():
+    rng = np.random.default_rng(7)
+    a = rng.integers(-(2**31), 2**31 - 1, size=(64, 100), dtype=np.int64).astype(np.int32)
+    a[5] = np.int32(2147483647)
+    a[6] = np.int32(-(2**31))
+    b = a[::-1].copy()
+    expected = (a[:, None, :] == b[None, :, :]).sum(axis=2)
+    assert (pr.matches_matrix(a, b) == expected).all()
