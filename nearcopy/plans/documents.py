@@ -42,6 +42,84 @@ s AS (
 SELECT DISTINCT doc_id, shingle FROM s WHERE shingle IS NOT NULL
 """
 
+# MurmurHash3 x86_32 in plain SQL, over UBIGINT values masked to 32 bits.
+# Constants: block multipliers 0xcc9e2d51, 0x1b873593; per-block add 0xe6546b64;
+# finalizer multipliers 0x85ebca6b, 0xc2b2ae35.
+_M32 = "4294967295"
+
+
+def _le_block(i: str) -> str:
+    """Little-endian 4-byte block ``i`` (0-based) of the padded hex string ``hx``."""
+    return (f"('0x' || substr(hx, 8 * {i} + 7, 2) || substr(hx, 8 * {i} + 5, 2)"
+            f" || substr(hx, 8 * {i} + 3, 2) || substr(hx, 8 * {i} + 1, 2))::UBIGINT")
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {_M32}"
+
+
+def _premix(x: str) -> str:
+    k1 = f"(({x}) * 3432918353) & {_M32}"
+    return f"(({_rotl(k1, 15)}) * 461845907) & {_M32}"
+
+
+# Every distinct shingle hashed under seeds 0..99, as signed 32-bit ints.
+SHINGLE_HASHES_SQL = r"""
+WITH u AS (SELECT DISTINCT shingle FROM (""" + BUILD_SHINGLES_SQL + r""")),
+b AS (SELECT shingle, CAST(octet_length(encode(shingle)) AS UBIGINT) AS len,
+             hex(encode(shingle)) || '00000000' AS hx FROM u),
+k AS (SELECT shingle, len,
+             list_transform(range(0, CAST(len // 4 + 1 AS BIGINT)), lambda i: """ + _premix(_le_block("i")) + r""") AS ks
+      FROM b),
+h0 AS (
+  SELECT shingle, seed,
+         xor(xor(list_reduce(list_slice(ks, 1, CAST(len // 4 AS BIGINT)),
+                             lambda h, x: ((""" + _rotl("xor(h, x)", 13) + r""") * 5 + 3864292196) & """ + _M32 + r""",
+                             CAST(seed AS UBIGINT)),
+                 ks[CAST(len // 4 + 1 AS BIGINT)]), len) AS h
+  FROM k, range(0, 100) t(seed)
+),
+h1 AS (SELECT shingle, seed, (xor(h, h >> 16) * 2246822507) & """ + _M32 + r""" AS h FROM h0),
+h2 AS (SELECT shingle, seed, (xor(h, h >> 13) * 3266489909) & """ + _M32 + r""" AS h FROM h1),
+h3 AS (SELECT shingle, seed, xor(h, h >> 16) AS h FROM h2)
+SELECT shingle, CAST(seed AS INTEGER) AS seed,
+       CAST(CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END AS INTEGER) AS hash
+FROM h3
+"""
+
+# Slot i: least hash over the document's shingles under seed i; 2147483647 without shingles.
+MINHASH_SIGNATURES_SQL = r"""
+WITH s AS (""" + BUILD_SHINGLES_SQL + r"""),
+hs AS (""" + SHINGLE_HASHES_SQL + r"""),
+m AS (SELECT s.doc_id, hs.seed, min(hs.hash) AS mh FROM s JOIN hs USING (shingle) GROUP BY s.doc_id, hs.seed)
+SELECT d.doc_id, list(coalesce(m.mh, 2147483647) ORDER BY t.seed) AS signature
+FROM documents d CROSS JOIN range(0, 100) t(seed)
+LEFT JOIN m ON m.doc_id = d.doc_id AND m.seed = t.seed
+GROUP BY d.doc_id
+"""
+
+_SCORED_PAIRS = r"""
+WITH g AS (""" + MINHASH_SIGNATURES_SQL + r"""),
+p AS (
+  SELECT a.doc_id AS doc_a, b.doc_id AS doc_b,
+         CAST(list_sum(list_transform(range(1, 101),
+              lambda i: CASE WHEN a.signature[i] = b.signature[i] THEN 1 ELSE 0 END)) AS BIGINT) AS matches
+  FROM g a JOIN g b ON a.doc_id < b.doc_id
+)
+"""
+
+# Every pair with its equal-slot count and score, zero scores included.
+FIND_DUPLICATES_SQL = _SCORED_PAIRS + r"""
+SELECT doc_a, doc_b, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p
+"""
+
+# Pairs of documents with shingles at 80 or more equal slots.
+NEAR_DUPLICATE_PAIRS_SQL = _SCORED_PAIRS + r""",
+w AS (SELECT DISTINCT doc_id FROM (""" + BUILD_SHINGLES_SQL + r"""))
+SELECT doc_a, doc_b, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p
+WHERE matches >= 80 AND doc_a IN (SELECT doc_id FROM w) AND doc_b IN (SELECT doc_id FROM w)
+"""
+
 DOCUMENT_PAIRS_SQL = r"""
 SELECT a.doc_id AS doc_a, b.doc_id AS doc_b FROM documents a JOIN documents b ON a.doc_id < b.doc_id
 """

@@ -50,6 +50,21 @@ def test_job_equals_reference_sql(spark, mid_dir, job, sql, key):
     _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
 
 
+def test_minhash_signatures_equal_reference_sql(spark, mid_dir):
+    got = documents.minhash_signatures(spark, mid_dir).toPandas()
+    want = _duck(mid_dir, documents.MINHASH_SIGNATURES_SQL)
+    assert dict(zip(got.doc_id, map(tuple, got.signature))) == dict(zip(want.doc_id, map(tuple, want.signature)))
+
+
+def test_find_duplicates_equals_reference_sql(spark, small_dir):
+    _same(documents.find_duplicates(spark, small_dir), _duck(small_dir, documents.FIND_DUPLICATES_SQL), ["doc_a", "doc_b"])
+
+
+def test_near_duplicate_pairs_equal_reference_sql(spark, mid_dir):
+    _same(documents.near_duplicate_pairs(spark, mid_dir), _duck(mid_dir, documents.NEAR_DUPLICATE_PAIRS_SQL),
+          ["doc_a", "doc_b"])
+
+
 def test_document_pairs_small(spark, small_dir):
     _same(documents.document_pairs(spark, small_dir), _duck(small_dir, documents.DOCUMENT_PAIRS_SQL), ["doc_a", "doc_b"])
 
