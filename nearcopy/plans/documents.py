@@ -120,6 +120,75 @@ SELECT doc_a, doc_b, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p
 WHERE matches >= 80 AND doc_a IN (SELECT doc_id FROM w) AND doc_b IN (SELECT doc_id FROM w)
 """
 
+# Pairs per equal-slot count 0..100, all counts present.
+SIMILARITY_HISTOGRAM_SQL = r"""
+WITH f AS (""" + FIND_DUPLICATES_SQL + r""")
+SELECT CAST(t.m AS BIGINT) AS matches, CAST(t.m AS DOUBLE) / 100 AS similarity, CAST(count(f.doc_a) AS BIGINT) AS pairs
+FROM range(0, 101) t(m) LEFT JOIN f ON f.matches = t.m
+GROUP BY t.m
+"""
+
+# Per document: canonical length in code points, words, distinct shingles.
+SHINGLE_SET_SIZES_SQL = r"""
+WITH c AS (""" + CANONICALIZE_SQL + r"""),
+s AS (SELECT doc_id, count(*) AS n FROM (""" + BUILD_SHINGLES_SQL + r""") GROUP BY doc_id)
+SELECT c.doc_id, CAST(length(c.canonical_text) AS BIGINT) AS chars,
+       CAST(CASE WHEN c.canonical_text = '' THEN 0 ELSE len(string_split(c.canonical_text, ' ')) END AS BIGINT) AS words,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS shingles, coalesce(s.n, 0) > 0 AS has_shingles
+FROM c LEFT JOIN s USING (doc_id)
+"""
+
+# Documents with fewer than two canonical words.
+EMPTY_SIGNATURE_DOCUMENTS_SQL = r"""
+WITH c AS (""" + CANONICALIZE_SQL + r"""),
+w AS (SELECT doc_id, canonical_text,
+             CAST(CASE WHEN canonical_text = '' THEN 0 ELSE len(string_split(canonical_text, ' ')) END AS BIGINT) AS words
+      FROM c)
+SELECT doc_id, canonical_text, words FROM w WHERE words < 2
+"""
+
+# Documents sharing their canonical text with another document.
+CANONICAL_DUPLICATE_GROUPS_SQL = r"""
+WITH c AS (""" + CANONICALIZE_SQL + r"""),
+g AS (SELECT canonical_text, min(doc_id) AS group_id, count(*) AS group_size
+      FROM c GROUP BY canonical_text HAVING count(*) >= 2)
+SELECT c.doc_id, g.group_id, CAST(g.group_size AS BIGINT) AS group_size FROM c JOIN g USING (canonical_text)
+"""
+
+# The 100 shingles held by the most documents, ties by shingle.
+SHINGLE_DOCUMENT_FREQUENCY_SQL = r"""
+WITH f AS (SELECT shingle, count(*) AS documents FROM (""" + BUILD_SHINGLES_SQL + r""") GROUP BY shingle),
+r AS (SELECT shingle, documents, row_number() OVER (ORDER BY documents DESC, shingle) AS rank FROM f)
+SELECT CAST(rank AS INTEGER) AS rank, shingle, CAST(documents AS BIGINT) AS documents,
+       CAST(documents AS DOUBLE) / (SELECT count(*) FROM documents) AS share
+FROM r WHERE rank <= 100
+"""
+
+# Pairs of documents with shingles equal on at least one of 20 bands of 5 slots.
+LSH_CANDIDATE_PAIRS_SQL = r"""
+WITH g AS (""" + MINHASH_SIGNATURES_SQL + r"""),
+w AS (SELECT DISTINCT doc_id FROM (""" + BUILD_SHINGLES_SQL + r""")),
+gs AS (SELECT * FROM g WHERE doc_id IN (SELECT doc_id FROM w)),
+p AS (
+  SELECT a.doc_id AS doc_a, b.doc_id AS doc_b,
+         CAST(list_sum(list_transform(range(0, 20), lambda j:
+              CASE WHEN a.signature[5 * j + 1 : 5 * j + 5] = b.signature[5 * j + 1 : 5 * j + 5] THEN 1 ELSE 0 END))
+              AS INTEGER) AS bands
+  FROM gs a JOIN gs b ON a.doc_id < b.doc_id
+)
+SELECT doc_a, doc_b, bands FROM p WHERE bands > 0
+"""
+
+# Each document's five best partners above 0, ties by smaller partner id.
+TOP_SIMILAR_DOCUMENTS_SQL = r"""
+WITH f AS (""" + FIND_DUPLICATES_SQL + r"""),
+d AS (SELECT doc_a AS doc_id, doc_b AS other_id, matches FROM f WHERE matches > 0
+      UNION ALL SELECT doc_b AS doc_id, doc_a AS other_id, matches FROM f WHERE matches > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY matches DESC, other_id) AS rank FROM d)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, other_id, CAST(matches AS DOUBLE) / 100 AS similarity
+FROM r WHERE rank <= 5
+"""
+
 DOCUMENT_PAIRS_SQL = r"""
 SELECT a.doc_id AS doc_a, b.doc_id AS doc_b FROM documents a JOIN documents b ON a.doc_id < b.doc_id
 """

@@ -22,6 +22,7 @@ VERDICT_VALIDATION_SQL = r"""
 WITH known AS (SELECT DISTINCT entry_id FROM text_files),
 txt AS (SELECT DISTINCT entry_id FROM text_files
         WHERE entry_kind = 'file' AND content IS NOT NULL AND try(decode(content)) IS NOT NULL)
+SELECT verdict_id, problem, problem IS NULL AS usable FROM (
 SELECT v.verdict_id,
        CASE WHEN v.entry_a = v.entry_b THEN 'self pair'
             WHEN v.entry_a NOT IN (SELECT entry_id FROM known) OR v.entry_b NOT IN (SELECT entry_id FROM known) THEN 'unknown entry'
@@ -29,6 +30,7 @@ SELECT v.verdict_id,
             WHEN v.entry_a NOT IN (SELECT entry_id FROM txt) OR v.entry_b NOT IN (SELECT entry_id FROM txt) THEN 'no text'
        END AS problem
 FROM pair_verdicts v
+)
 """
 
 VERDICT_CONSENSUS_SQL = r"""

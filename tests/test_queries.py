@@ -65,6 +65,25 @@ def test_near_duplicate_pairs_equal_reference_sql(spark, mid_dir):
           ["doc_a", "doc_b"])
 
 
+@pytest.mark.parametrize("job,sql,key", [
+    (documents.similarity_histogram, documents.SIMILARITY_HISTOGRAM_SQL, ["matches"]),
+    (documents.top_similar_documents, documents.TOP_SIMILAR_DOCUMENTS_SQL, ["doc_id", "rank"]),
+    (documents.lsh_candidate_pairs, documents.LSH_CANDIDATE_PAIRS_SQL, ["doc_a", "doc_b"]),
+])
+def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
+    _same(job(spark, small_dir), _duck(small_dir, sql), key)
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (documents.shingle_set_sizes, documents.SHINGLE_SET_SIZES_SQL, ["doc_id"]),
+    (documents.empty_signature_documents, documents.EMPTY_SIGNATURE_DOCUMENTS_SQL, ["doc_id"]),
+    (documents.canonical_duplicate_groups, documents.CANONICAL_DUPLICATE_GROUPS_SQL, ["doc_id"]),
+    (documents.shingle_document_frequency, documents.SHINGLE_DOCUMENT_FREQUENCY_SQL, ["rank"]),
+])
+def test_document_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
+    _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
+
+
 def test_document_pairs_small(spark, small_dir):
     _same(documents.document_pairs(spark, small_dir), _duck(small_dir, documents.DOCUMENT_PAIRS_SQL), ["doc_a", "doc_b"])
 
@@ -156,7 +175,4 @@ from nearcopy.streaming import events as ev
     (ev.late_event_counts, ev.LATE_EVENT_COUNTS_SQL, ["root"]),
 ])
 def test_more_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
-    out = job(spark, mid_dir)
-    if "usable" in out.columns:
-        out = out.drop("usable")
-    _same(out, _duck(mid_dir, sql), key)
+    _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
