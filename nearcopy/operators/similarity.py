@@ -92,7 +92,8 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
     banded = reps.select(*group_cols, "_rep", F.posexplode(band_values).alias("band", "_bucket"))
     bucket = [*group_cols, "band", "_bucket"]
     sizes = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") >= 2)
-    shared = banded.join(sizes, bucket)
+    # stored once: both bucket paths read it, and the hot path is skipped when empty
+    shared = cut_lineage(banded.join(sizes, bucket), "band-buckets")
     sig_of = reps.select(*group_cols, "_rep", "signature")
 
     small = shared.filter(F.col("_size") <= hot_bucket).drop("_size")
@@ -110,7 +111,10 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
                 F.size(F.filter("_agree", lambda x: x)).cast("int").alias("bands"))
     )
 
-    hot = shared.filter(F.col("_size") > hot_bucket).drop("_size").join(sig_of, [*group_cols, "_rep"])
+    hot_members = shared.filter(F.col("_size") > hot_bucket)
+    if hot_members.isEmpty():
+        return checked
+    hot = hot_members.drop("_size").join(sig_of, [*group_cols, "_rep"])
     hot_pairs = pr.verify_band_pairs(
         hot, "_rep", "signature", n, bounds, min_match, group_cols=bucket,
         key_a="_rep_a", key_b="_rep_b",
@@ -141,9 +145,11 @@ def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str,
     xa = small.withColumnRenamed(key, key_a)
     xb = small.withColumnRenamed(key, key_b)
     small_pairs = xa.join(xb, [*group_cols, "_rep"]).filter(F.col(key_a) < F.col(key_b)).select(*group_cols, key_a, key_b)
-    large = sized.filter(F.col("_copies") > HOT_BUCKET).drop("_copies")
-    large_pairs = pr.list_pairs(large, key, group_cols=[*group_cols, "_rep"], key_a=key_a, key_b=key_b)
-    copy_pairs = small_pairs.unionByName(large_pairs.select(*group_cols, key_a, key_b))
+    copy_pairs = small_pairs
+    if not reps.filter(F.col("_copies") > HOT_BUCKET).isEmpty():
+        large = sized.filter(F.col("_copies") > HOT_BUCKET).drop("_copies")
+        large_pairs = pr.list_pairs(large, key, group_cols=[*group_cols, "_rep"], key_a=key_a, key_b=key_b)
+        copy_pairs = copy_pairs.unionByName(large_pairs.select(*group_cols, key_a, key_b))
     copy_pairs = copy_pairs.select(
         *group_cols, key_a, key_b, F.lit(n).cast("long").alias("matches"),
         F.lit(bands_total).cast("int").alias("bands"),
@@ -165,7 +171,7 @@ def near_duplicates(sigs: DataFrame, key: str = "doc_id", threshold: float = 0.8
     group_cols = list(group_cols or [])
     m = min_matches(threshold, n)
     if m > n:
-        return all_pair_scores(sigs, key, n, group_cols, key_a, key_b).limit(0)
+        return all_pair_scores(sigs, key, n, group_cols, key_a, key_b).filter(F.lit(False))
     nbands = n - m + 1
     if m == 0 or nbands > n // 2:
         # low thresholds: bands of one or two slots gather huge buckets; a
