@@ -3,17 +3,14 @@
 The canonical form is what makes two texts "the same" for matching: it is
 lowercased, decomposed to Unicode NFD, stripped of combining marks, and every
 run of characters that are neither letters nor numbers becomes one space.
-Everything except the NFD step is a JVM expression (Java regex classes
-``\\p{L}``, ``\\p{N}``, ``\\p{M}``); NFD has no Spark built-in, so it runs as a
-small Arrow UDF that only touches non-ASCII strings.
+Everything is a JVM expression: Java regex classes ``\\p{L}``, ``\\p{N}``,
+``\\p{M}`` for the character rules, and for NFD, which has no Spark built-in,
+the static ``Normalizer.decompose`` of ICU4J (a library Spark itself ships for
+string collations), called through ``reflect``. No Python worker is involved.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -23,19 +20,13 @@ from pyspark.sql.types import ArrayType, StringType
 MARK_PATTERN = r"\p{M}"
 NON_WORD_RUN_PATTERN = r"[^\p{L}\p{N}]+"
 
+# ICU4J class whose static ``decompose(String, boolean compat)`` gives NFD.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
-@F.arrow_udf(StringType())
-def nfd(values: pa.Array) -> pa.Array:
-    """Unicode canonical decomposition (NFD, not NFKD) of every string."""
-    if len(values) == 0:
-        return values
-    ascii_mask = pc.fill_null(pc.string_is_ascii(values), True)
-    if pc.all(ascii_mask).as_py():
-        return values
-    out = values.to_pylist()
-    for i in pc.indices_nonzero(pc.invert(ascii_mask)).to_pylist():
-        out[i] = unicodedata.normalize("NFD", out[i])
-    return pa.array(out, type=pa.string())
+def nfd(col: Column) -> Column:
+    """Unicode canonical decomposition (NFD, not NFKD) of a non-null string column."""
+    return F.reflect(F.lit(ICU_NORMALIZER), F.lit("decompose"), col, F.lit(False))
 
 
 def canonical_text(text: Column | str) -> Column:
