@@ -449,9 +449,11 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     bytes. The reference set is the root's merged corpus after that crawl:
     each key's version is valid from the crawl that loaded it until a later
     crawl loads different bytes. Every distinct text is signed once and
-    reused by all crawls; fresh files meet reference versions only through
-    shared LSH band buckets (lossless for the threshold), then the crawl's
-    validity window and the exact slot count are checked.
+    reused by all crawls. Distinct signatures of fresh files meet distinct
+    signatures of the root's versions only through shared LSH band buckets
+    (lossless for the threshold) and are verified exactly; the verified
+    signature pairs are then expanded to files and the crawl's validity
+    window is checked, so a group of copies is compared once, not per band.
     """
     from nearcopy.params import min_matches
 
@@ -474,25 +476,40 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     )
     texts = ver.select("_digest", "text").dropDuplicates(["_digest"])
     sigs = docs.with_signature(docs.canonicalize(docs.spread(texts, "_digest"), "text")).select("_digest", "signature")
-    sigs = cut_lineage(sigs, "version-signatures")
+    # texts with equal signatures (copies, shingle-less files) share one signature id
+    sigs = cut_lineage(sigs.withColumn("_sh", F.xxhash64("signature")), "version-signatures")
+    sig_ids = sigs.groupBy("_sh", "signature").agg(F.min("_digest").alias("_sid"))
+    sid_of = sigs.join(sig_ids, ["_sh", "signature"]).select("_digest", "_sid")
+    fresh = fresh.join(sid_of, "_digest")
+    versions = versions.join(sid_of.withColumnRenamed("_digest", "_odigest").withColumnRenamed("_sid", "_osid"), "_odigest")
+    # signature pairs per root: distinct signatures meet through shared band
+    # buckets once, and each pair is kept by its first agreeing band only
     nb = NUM_HASHES - m + 1
     bounds = sim.band_bounds(NUM_HASHES, nb)
     band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
-    banded = sigs.select("_digest", F.posexplode(band_values).alias("band", "_bucket"))
-    fresh_b = fresh.join(banded, "_digest")
-    ver_b = versions.join(banded.withColumnRenamed("_digest", "_odigest"), "_odigest")
-    cand = fresh_b.join(ver_b, ["root", "band", "_bucket"]).filter(
-        (F.col("rel_path") != F.col("other_path"))
-        & (F.col("_from") <= F.col("_t"))
-        & (F.col("_until").isNull() | (F.col("_t") < F.col("_until")))
+    banded = sig_ids.select("_sid", F.posexplode(band_values).alias("band", "_bucket"))
+    fresh_sids = fresh.select("root", "_sid").distinct().join(banded, "_sid")
+    ref_sids = versions.select("root", F.col("_osid").alias("_sid")).distinct().join(banded, "_sid").withColumnRenamed(
+        "_sid", "_osid"
     )
-    sa = sigs.select("_digest", F.col("signature").alias("_sa"))
-    sb = sigs.select(F.col("_digest").alias("_odigest"), F.col("signature").alias("_sb"))
-    checked = (
-        cand.join(sa, "_digest").join(sb, "_odigest")
+    sa = sig_ids.select("_sid", F.col("signature").alias("_sa"))
+    sb = sig_ids.select(F.col("_sid").alias("_osid"), F.col("signature").alias("_sb"))
+    sig_pairs = (
+        fresh_sids.join(ref_sids, ["root", "band", "_bucket"])
+        .join(sa, "_sid").join(sb, "_osid")
         .withColumn("_first", F.array_position(sim._band_agreement("_sa", "_sb", bounds), True) - 1)
         .withColumn("matches", sim.slot_matches("_sa", "_sb"))
         .filter((F.col("_first") == F.col("band")) & (F.col("matches") >= m))
+        .select("root", "_sid", "_osid", "matches")
+    )
+    checked = (
+        fresh.join(sig_pairs, ["root", "_sid"])
+        .join(versions, ["root", "_osid"])
+        .filter(
+            (F.col("rel_path") != F.col("other_path"))
+            & (F.col("_from") <= F.col("_t"))
+            & (F.col("_until").isNull() | (F.col("_t") < F.col("_until")))
+        )
     )
     return checked.select(
         "scan_id", "rel_path", "other_path", (F.col("matches") / F.lit(float(NUM_HASHES))).alias("similarity")
