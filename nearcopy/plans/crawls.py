@@ -108,6 +108,40 @@ SELECT h.*, (SELECT count(*) FROM e WHERE e.root = h.root AND e.rel_path = h.rel
 FROM h
 """
 
+# Per root: current files, those that are not the kept copy of their byte-identical group, and their bytes.
+STORAGE_SAVINGS_SQL = r"""
+WITH c AS (""" + MERGE_CORPORA_SQL + r"""),
+r AS (SELECT root, octet_length(encode(text)) AS b,
+             row_number() OVER (PARTITION BY text ORDER BY root, rel_path) AS rn
+      FROM c)
+SELECT root, CAST(count(*) AS BIGINT) AS files, CAST(sum(CASE WHEN rn > 1 THEN 1 ELSE 0 END) AS BIGINT) AS redundant,
+       CAST(coalesce(sum(CASE WHEN rn > 1 THEN b END), 0) AS BIGINT) AS reclaim_bytes
+FROM r GROUP BY root
+"""
+
+# Per crawl: keys added, removed, changed and unchanged against the root's previous listed crawl.
+SCAN_DIFF_SQL = r"""
+WITH l AS (""" + LOAD_TEXTS_SQL + r"""),
+o AS (SELECT scan_id, regexp_replace(root, '/+$', '') AS nroot, started_at FROM scans
+      WHERE scan_id IN (SELECT scan_id FROM text_files)),
+po AS (SELECT scan_id, lag(scan_id) OVER (PARTITION BY nroot ORDER BY started_at, scan_id) AS prev_scan_id FROM o),
+j AS (SELECT c.scan_id, po.prev_scan_id, c.text, p.text AS ptext
+      FROM l c JOIN po USING (scan_id)
+      LEFT JOIN l p ON p.scan_id = po.prev_scan_id AND p.rel_path = c.rel_path),
+cnt AS (SELECT scan_id, prev_scan_id,
+               sum(CASE WHEN ptext IS NULL THEN 1 ELSE 0 END) AS added,
+               sum(CASE WHEN ptext IS NOT NULL AND ptext <> text THEN 1 ELSE 0 END) AS changed,
+               sum(CASE WHEN ptext = text THEN 1 ELSE 0 END) AS unchanged
+        FROM j GROUP BY scan_id, prev_scan_id),
+rem AS (SELECT po.scan_id, count(*) AS removed
+        FROM po JOIN l p ON p.scan_id = po.prev_scan_id
+        WHERE NOT EXISTS (SELECT 1 FROM l c WHERE c.scan_id = po.scan_id AND c.rel_path = p.rel_path)
+        GROUP BY po.scan_id)
+SELECT cnt.scan_id, cnt.prev_scan_id, CAST(added AS BIGINT) AS added, CAST(coalesce(rem.removed, 0) AS BIGINT) AS removed,
+       CAST(changed AS BIGINT) AS changed, CAST(unchanged AS BIGINT) AS unchanged
+FROM cnt LEFT JOIN rem USING (scan_id)
+"""
+
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH c AS (""" + MERGE_CORPORA_SQL + r""")
 SELECT arg_min(root, (root, rel_path)) AS first_root, arg_min(rel_path, (root, rel_path)) AS first_path,

@@ -113,11 +113,65 @@ FIND_DUPLICATES_SQL = _SCORED_PAIRS + r"""
 SELECT doc_a, doc_b, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p
 """
 
-# Pairs of documents with shingles at 80 or more equal slots.
-NEAR_DUPLICATE_PAIRS_SQL = _SCORED_PAIRS + r""",
+def _near_pairs_sql(min_match: int) -> str:
+    """Pairs of documents with shingles at ``min_match`` or more equal slots."""
+    return _SCORED_PAIRS + r""",
 w AS (SELECT DISTINCT doc_id FROM (""" + BUILD_SHINGLES_SQL + r"""))
 SELECT doc_a, doc_b, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p
-WHERE matches >= 80 AND doc_a IN (SELECT doc_id FROM w) AND doc_b IN (SELECT doc_id FROM w)
+WHERE matches >= """ + str(int(min_match)) + r""" AND doc_a IN (SELECT doc_id FROM w) AND doc_b IN (SELECT doc_id FROM w)
+"""
+
+
+# Pairs of documents with shingles at 80 or more equal slots.
+NEAR_DUPLICATE_PAIRS_SQL = _near_pairs_sql(80)
+
+# Per stored language: documents, and those in at least one near-duplicate pair.
+DUPLICATE_RATE_BY_LANGUAGE_SQL = r"""
+WITH p AS (""" + NEAR_DUPLICATE_PAIRS_SQL + r"""),
+inv AS (SELECT doc_a AS doc_id FROM p UNION SELECT doc_b AS doc_id FROM p)
+SELECT d.lang, CAST(count(*) AS BIGINT) AS documents, CAST(count(inv.doc_id) AS BIGINT) AS with_duplicate,
+       CAST(count(inv.doc_id) AS DOUBLE) / count(*) AS duplicate_share
+FROM documents d LEFT JOIN inv ON inv.doc_id = d.doc_id
+GROUP BY d.lang
+"""
+
+# Near-duplicate pairs counted by the ordered pair of their sources (null first).
+DUPLICATE_SOURCE_MATRIX_SQL = r"""
+WITH p AS (""" + NEAR_DUPLICATE_PAIRS_SQL + r"""),
+s AS (SELECT p.matches, da.source AS sa, db.source AS sb
+      FROM p JOIN documents da ON da.doc_id = p.doc_a JOIN documents db ON db.doc_id = p.doc_b),
+o AS (SELECT CASE WHEN sb IS NULL OR (sa IS NOT NULL AND sb < sa) THEN sb ELSE sa END AS source_a,
+             CASE WHEN sb IS NULL OR (sa IS NOT NULL AND sb < sa) THEN sa ELSE sb END AS source_b, matches
+      FROM s)
+SELECT source_a, source_b, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(sum(CASE WHEN matches = 100 THEN 1 ELSE 0 END) AS BIGINT) AS exact
+FROM o GROUP BY source_a, source_b
+"""
+
+# Near-duplicate pairs whose stored languages differ.
+CROSS_LANGUAGE_NEAR_DUPLICATES_SQL = r"""
+WITH p AS (""" + NEAR_DUPLICATE_PAIRS_SQL + r""")
+SELECT p.doc_a, p.doc_b, da.lang AS lang_a, db.lang AS lang_b, p.similarity
+FROM p JOIN documents da ON da.doc_id = p.doc_a JOIN documents db ON db.doc_id = p.doc_b
+WHERE da.lang IS DISTINCT FROM db.lang
+"""
+
+# Exact shingle Jaccard next to the MinHash estimate for pairs at 0.5 or more.
+EXACT_JACCARD_PAIRS_SQL = r"""
+WITH p AS (""" + _near_pairs_sql(50) + r"""),
+s AS (""" + BUILD_SHINGLES_SQL + r"""),
+sz AS (SELECT doc_id, count(*) AS n FROM s GROUP BY doc_id),
+sh AS (SELECT p.doc_a, p.doc_b, count(*) AS shared
+       FROM p JOIN s sa ON sa.doc_id = p.doc_a JOIN s sb ON sb.doc_id = p.doc_b AND sb.shingle = sa.shingle
+       GROUP BY p.doc_a, p.doc_b),
+j AS (SELECT p.doc_a, p.doc_b, coalesce(sh.shared, 0) AS shared, za.n + zb.n - coalesce(sh.shared, 0) AS union_size,
+             p.similarity
+      FROM p LEFT JOIN sh USING (doc_a, doc_b)
+      JOIN sz za ON za.doc_id = p.doc_a JOIN sz zb ON zb.doc_id = p.doc_b)
+SELECT doc_a, doc_b, CAST(shared AS BIGINT) AS shared, CAST(union_size AS BIGINT) AS union_size,
+       CAST(shared AS DOUBLE) / union_size AS jaccard, similarity AS estimate,
+       similarity - CAST(shared AS DOUBLE) / union_size AS error
+FROM j
 """
 
 # Pairs per equal-slot count 0..100, all counts present.

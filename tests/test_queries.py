@@ -79,6 +79,12 @@ def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
     (documents.empty_signature_documents, documents.EMPTY_SIGNATURE_DOCUMENTS_SQL, ["doc_id"]),
     (documents.canonical_duplicate_groups, documents.CANONICAL_DUPLICATE_GROUPS_SQL, ["doc_id"]),
     (documents.shingle_document_frequency, documents.SHINGLE_DOCUMENT_FREQUENCY_SQL, ["rank"]),
+    (documents.duplicate_rate_by_language, documents.DUPLICATE_RATE_BY_LANGUAGE_SQL, ["lang"]),
+    (documents.duplicate_source_matrix, documents.DUPLICATE_SOURCE_MATRIX_SQL, ["source_a", "source_b"]),
+    (documents.cross_language_near_duplicates, documents.CROSS_LANGUAGE_NEAR_DUPLICATES_SQL, ["doc_a", "doc_b"]),
+    (documents.exact_jaccard_pairs, documents.EXACT_JACCARD_PAIRS_SQL, ["doc_a", "doc_b"]),
+    (crawls.storage_savings, crawls.STORAGE_SAVINGS_SQL, ["root"]),
+    (crawls.scan_diff, crawls.SCAN_DIFF_SQL, ["scan_id"]),
 ])
 def test_document_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
     _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
