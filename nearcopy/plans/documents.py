@@ -156,6 +156,36 @@ FROM p JOIN documents da ON da.doc_id = p.doc_a JOIN documents db ON db.doc_id =
 WHERE da.lang IS DISTINCT FROM db.lang
 """
 
+# Connected components of the near-duplicate graph over documents with shingles.
+NEAR_DUPLICATE_CLUSTERS_SQL = r"""
+WITH RECURSIVE
+p AS (""" + NEAR_DUPLICATE_PAIRS_SQL + r"""),
+w AS (SELECT DISTINCT doc_id FROM (""" + BUILD_SHINGLES_SQL + r""")),
+e AS (SELECT doc_a AS u, doc_b AS v FROM p UNION ALL SELECT doc_b AS u, doc_a AS v FROM p),
+reach(node, origin) AS (
+  SELECT doc_id, doc_id FROM w
+  UNION
+  SELECT e.v, r.origin FROM reach r JOIN e ON e.u = r.node
+),
+c AS (SELECT node AS doc_id, min(origin) AS cluster_id FROM reach GROUP BY node)
+SELECT doc_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM c
+"""
+
+# Number of clusters of each size.
+CLUSTER_SIZE_DISTRIBUTION_SQL = r"""
+WITH c AS (""" + NEAR_DUPLICATE_CLUSTERS_SQL + r"""),
+k AS (SELECT DISTINCT cluster_id, cluster_size FROM c)
+SELECT cluster_size AS size, CAST(count(*) AS BIGINT) AS clusters, CAST(cluster_size * count(*) AS BIGINT) AS documents
+FROM k GROUP BY cluster_size
+"""
+
+# Documents kept by deduplication: cluster representatives and documents without shingles.
+DEDUP_CORPUS_SQL = r"""
+WITH c AS (""" + NEAR_DUPLICATE_CLUSTERS_SQL + r""")
+SELECT d.doc_id, d.text, d.lang, d.source, d.n_chars FROM documents d
+WHERE d.doc_id NOT IN (SELECT doc_id FROM c WHERE doc_id <> cluster_id)
+"""
+
 # Exact shingle Jaccard next to the MinHash estimate for pairs at 0.5 or more.
 EXACT_JACCARD_PAIRS_SQL = r"""
 WITH p AS (""" + _near_pairs_sql(50) + r"""),

@@ -83,6 +83,9 @@ def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
     (documents.duplicate_source_matrix, documents.DUPLICATE_SOURCE_MATRIX_SQL, ["source_a", "source_b"]),
     (documents.cross_language_near_duplicates, documents.CROSS_LANGUAGE_NEAR_DUPLICATES_SQL, ["doc_a", "doc_b"]),
     (documents.exact_jaccard_pairs, documents.EXACT_JACCARD_PAIRS_SQL, ["doc_a", "doc_b"]),
+    (documents.near_duplicate_clusters, documents.NEAR_DUPLICATE_CLUSTERS_SQL, ["doc_id"]),
+    (documents.cluster_size_distribution, documents.CLUSTER_SIZE_DISTRIBUTION_SQL, ["size"]),
+    (documents.dedup_corpus, documents.DEDUP_CORPUS_SQL, ["doc_id"]),
     (crawls.storage_savings, crawls.STORAGE_SAVINGS_SQL, ["root"]),
     (crawls.scan_diff, crawls.SCAN_DIFF_SQL, ["scan_id"]),
 ])
