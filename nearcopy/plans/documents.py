@@ -156,6 +156,27 @@ FROM p JOIN documents da ON da.doc_id = p.doc_a JOIN documents db ON db.doc_id =
 WHERE da.lang IS DISTINCT FROM db.lang
 """
 
+# One sentence per scored pair; the percentage is the equal-slot count with two decimals.
+SIMILARITY_REPORT_SQL = r"""
+WITH f AS (""" + FIND_DUPLICATES_SQL + r""")
+SELECT 'Similarity between "' || CAST(doc_a AS VARCHAR) || '" and "' || CAST(doc_b AS VARCHAR) || '": '
+       || printf('%.2f', CAST(matches AS DOUBLE)) || '%' AS line
+FROM f
+"""
+
+# Shingles of the stored text split on single spaces as Java does (trailing empty words dropped).
+RAW_TEXT_SHINGLES_SQL = r"""
+WITH t AS (
+  SELECT doc_id,
+         CASE WHEN coalesce(text, '') = '' THEN ['']
+              WHEN rtrim(coalesce(text, ''), ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(text, ' '), ' ') END AS w
+  FROM documents
+),
+p AS (SELECT doc_id, w, unnest(range(1, len(w))) AS i FROM t WHERE len(w) >= 2)
+SELECT DISTINCT doc_id, w[i] || ' ' || w[i + 1] AS shingle FROM p
+"""
+
 # Connected components of the near-duplicate graph over documents with shingles.
 NEAR_DUPLICATE_CLUSTERS_SQL = r"""
 WITH RECURSIVE
@@ -212,6 +233,14 @@ FROM range(0, 101) t(m) LEFT JOIN f ON f.matches = t.m
 GROUP BY t.m
 """
 
+# Smallest score whose cumulative pair count reaches q of all pairs.
+APPROX_SIMILARITY_QUANTILES_SQL = r"""
+WITH h AS (""" + SIMILARITY_HISTOGRAM_SQL + r"""),
+c AS (SELECT similarity, sum(pairs) OVER (ORDER BY matches) AS cum, sum(pairs) OVER () AS total FROM h),
+qs AS (SELECT CAST(unnest([0.5, 0.9, 0.99, 0.999]) AS DOUBLE) AS q)
+SELECT q, (SELECT min(similarity) FROM c WHERE CAST(cum AS DOUBLE) >= q * CAST(total AS DOUBLE)) AS value FROM qs
+"""
+
 # Per document: canonical length in code points, words, distinct shingles.
 SHINGLE_SET_SIZES_SQL = r"""
 WITH c AS (""" + CANONICALIZE_SQL + r"""),

@@ -69,6 +69,8 @@ def test_near_duplicate_pairs_equal_reference_sql(spark, mid_dir):
     (documents.similarity_histogram, documents.SIMILARITY_HISTOGRAM_SQL, ["matches"]),
     (documents.top_similar_documents, documents.TOP_SIMILAR_DOCUMENTS_SQL, ["doc_id", "rank"]),
     (documents.lsh_candidate_pairs, documents.LSH_CANDIDATE_PAIRS_SQL, ["doc_a", "doc_b"]),
+    (documents.similarity_report, documents.SIMILARITY_REPORT_SQL, ["line"]),
+    (documents.approx_similarity_quantiles, documents.APPROX_SIMILARITY_QUANTILES_SQL, ["q"]),
 ])
 def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
     _same(job(spark, small_dir), _duck(small_dir, sql), key)
@@ -86,6 +88,7 @@ def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
     (documents.near_duplicate_clusters, documents.NEAR_DUPLICATE_CLUSTERS_SQL, ["doc_id"]),
     (documents.cluster_size_distribution, documents.CLUSTER_SIZE_DISTRIBUTION_SQL, ["size"]),
     (documents.dedup_corpus, documents.DEDUP_CORPUS_SQL, ["doc_id"]),
+    (documents.raw_text_shingles, documents.RAW_TEXT_SHINGLES_SQL, ["doc_id", "shingle"]),
     (crawls.storage_savings, crawls.STORAGE_SAVINGS_SQL, ["root"]),
     (crawls.scan_diff, crawls.SCAN_DIFF_SQL, ["scan_id"]),
 ])
