@@ -13,8 +13,46 @@ from pyspark.sql import functions as F
 from nearcopy.operators import documents as docs
 from nearcopy.operators import pairs as pr
 from nearcopy.params import NUM_HASHES, SHINGLE_SIZE, min_matches
+from nearcopy.plans.documents import BUILD_SHINGLES_SQL, MINHASH_SIGNATURES_SQL
 from nearcopy.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# document chain is reused for benchmark items: inside ``_over_items`` a CTE
+# named ``documents`` holding the items shadows the documents table.
+
+
+def _over_items(sql: str) -> str:
+    return ("(WITH documents AS (SELECT item_id AS doc_id, text FROM benchmark) SELECT * FROM ("
+            + sql + "))")
+
+
+# (item, document) pairs, both with shingles, at 50 or more equal slots.
+BENCHMARK_NEAR_COPIES_SQL = r"""
+WITH b AS """ + _over_items(MINHASH_SIGNATURES_SQL) + r""",
+wb AS """ + _over_items("SELECT DISTINCT doc_id FROM (" + BUILD_SHINGLES_SQL + ")") + r""",
+g AS (""" + MINHASH_SIGNATURES_SQL + r"""),
+wg AS (SELECT DISTINCT doc_id FROM (""" + BUILD_SHINGLES_SQL + r""")),
+p AS (
+  SELECT b.doc_id AS item_id, g.doc_id AS doc_id,
+         CAST(list_sum(list_transform(range(1, 101),
+              lambda i: CASE WHEN b.signature[i] = g.signature[i] THEN 1 ELSE 0 END)) AS BIGINT) AS matches
+  FROM b JOIN g ON b.doc_id IN (SELECT doc_id FROM wb) AND g.doc_id IN (SELECT doc_id FROM wg)
+)
+SELECT item_id, doc_id, matches, CAST(matches AS DOUBLE) / 100 AS similarity FROM p WHERE matches >= 50
+"""
+
+# Per item with shingles: the document holding most of its shingles (ties by smaller id) and that share.
+BENCHMARK_SHINGLE_CONTAINMENT_SQL = r"""
+WITH bs AS """ + _over_items(BUILD_SHINGLES_SQL) + r""",
+ds AS (""" + BUILD_SHINGLES_SQL + r"""),
+sz AS (SELECT doc_id AS item_id, count(*) AS n FROM bs GROUP BY doc_id),
+hit AS (SELECT bs.doc_id AS item_id, ds.doc_id AS d, count(*) AS c FROM bs JOIN ds USING (shingle) GROUP BY 1, 2),
+r AS (SELECT item_id, d, c, row_number() OVER (PARTITION BY item_id ORDER BY c DESC, d) AS rn FROM hit)
+SELECT sz.item_id, CAST(sz.n AS BIGINT) AS item_shingles, r.d AS best_doc, CAST(coalesce(r.c, 0) AS BIGINT) AS contained,
+       CAST(coalesce(r.c, 0) AS DOUBLE) / sz.n AS containment
+FROM sz LEFT JOIN r ON r.item_id = sz.item_id AND r.rn = 1
+"""
+
 
 def _signed(df: DataFrame, key: str) -> DataFrame:
     return docs.signatures_with_sizes(df, key, "text", SHINGLE_SIZE, NUM_HASHES).filter("has_shingles")

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from nearcopy.plans import crawls, documents, settings, verdicts
+from nearcopy.plans import benchmark, crawls, documents, settings, verdicts
 from nearcopy.operators import similarity as sim
 
 TABLES = ["documents", "text_files", "scans", "file_events", "pair_verdicts", "dedup_settings", "benchmark"]
@@ -89,6 +89,8 @@ def test_pair_jobs_equal_reference_sql(spark, small_dir, job, sql, key):
     (documents.cluster_size_distribution, documents.CLUSTER_SIZE_DISTRIBUTION_SQL, ["size"]),
     (documents.dedup_corpus, documents.DEDUP_CORPUS_SQL, ["doc_id"]),
     (documents.raw_text_shingles, documents.RAW_TEXT_SHINGLES_SQL, ["doc_id", "shingle"]),
+    (benchmark.benchmark_near_copies, benchmark.BENCHMARK_NEAR_COPIES_SQL, ["item_id", "doc_id"]),
+    (benchmark.benchmark_shingle_containment, benchmark.BENCHMARK_SHINGLE_CONTAINMENT_SQL, ["item_id"]),
     (crawls.storage_savings, crawls.STORAGE_SAVINGS_SQL, ["root"]),
     (crawls.scan_diff, crawls.SCAN_DIFF_SQL, ["scan_id"]),
 ])
