@@ -187,6 +187,8 @@ from nearcopy.streaming import events as ev
     (ev.current_file_state, ev.CURRENT_FILE_STATE_SQL, ["root", "rel_path"]),
     (ev.events_per_hour, ev.EVENTS_PER_HOUR_SQL, ["root", "window_start"]),
     (ev.late_event_counts, ev.LATE_EVENT_COUNTS_SQL, ["root"]),
+    (ev.file_event_dedup, ev.FILE_EVENT_DEDUP_SQL, ["event_id"]),
+    (settings.settings_validation, settings.SETTINGS_VALIDATION_SQL, ["setting_id"]),
 ])
 def test_more_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
     _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
