@@ -192,3 +192,14 @@ from nearcopy.streaming import events as ev
 ])
 def test_more_jobs_equal_reference_sql(spark, mid_dir, job, sql, key):
     _same(job(spark, mid_dir), _duck(mid_dir, sql), key)
+
+
+def test_hash_shingles_equal_reference_sql_per_seed(spark, small_dir):
+    got = documents.hash_shingles(spark, small_dir).groupBy("seed").agg(
+        F.count("*").alias("rows"), F.sum("hash").alias("total"), F.min("hash").alias("low"), F.max("hash").alias("high")
+    )
+    want = _duck(small_dir, """
+        WITH s AS (""" + documents.BUILD_SHINGLES_SQL + """), hs AS (""" + documents.SHINGLE_HASHES_SQL + """)
+        SELECT hs.seed, count(*) AS rows, CAST(sum(hs.hash) AS BIGINT) AS total, min(hs.hash) AS low, max(hs.hash) AS high
+        FROM s JOIN hs USING (shingle) GROUP BY hs.seed""")
+    _same(got, want, ["seed"])
