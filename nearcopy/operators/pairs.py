@@ -103,6 +103,11 @@ class _Tile:
         ranks = _ranks(keys)
         self.keys_a = keys.take(pa.array(ia))
         self.keys_b = keys.take(pa.array(ib))
+        # integer keys (document and entry ids) are ordered with NumPy, others with Arrow
+        self.numeric = pa.types.is_integer(keys.type) and keys.null_count == 0
+        if self.numeric:
+            self.np_a = self.keys_a.to_numpy()
+            self.np_b = self.keys_b.to_numpy()
         self.rank_a = ranks[ia]
         self.rank_b = ranks[ib]
         self.table = table
@@ -119,6 +124,9 @@ class _Tile:
     def ordered(self, i: np.ndarray, j: np.ndarray):
         """Keys of pairs ``(i, j)`` as ``(smaller, larger)`` arrays."""
         swap = self.rank_a[i] > self.rank_b[j]
+        if self.numeric:
+            ka, kb = self.np_a[i], self.np_b[j]
+            return pa.array(np.where(swap, kb, ka)), pa.array(np.where(swap, ka, kb))
         ka = self.keys_a.take(pa.array(i))
         kb = self.keys_b.take(pa.array(j))
         sw = pa.array(swap)
