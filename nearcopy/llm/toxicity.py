@@ -78,12 +78,10 @@ def fit_non_negative_pu(documents: list[np.ndarray], positive: np.ndarray, prior
     flat = LinearModel({}, float(np.log(prior / (1 - prior))))
     if not positive.any() or positive.all():
         return flat
-    row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    bucket = np.concatenate(documents).astype(np.int64)
-    seen = np.unique(row * BUCKETS + bucket)
     n_pos, n_un = int(positive.sum()), int((~positive).sum())
-    in_pos = np.bincount(seen[positive[seen // BUCKETS]] % BUCKETS, minlength=BUCKETS)
-    in_un = np.bincount(seen[~positive[seen // BUCKETS]] % BUCKETS, minlength=BUCKETS)
+    in_pos, in_un = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for found, known in zip(documents, positive):
+        (in_pos if known else in_un)[np.unique(found)] += 1
     # share of toxic text among texts with a bucket: prior * P(bucket | toxic) / P(bucket), drawn towards zero
     toxic_share = prior * (in_pos / n_pos) / ((in_un + 2) / n_un)
     typical = np.where((in_pos > 2) & (toxic_share > 0.5), in_pos, 0)
@@ -93,8 +91,8 @@ def fit_non_negative_pu(documents: list[np.ndarray], positive: np.ndarray, prior
         return flat
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    column, used = column[bucket], column[bucket] >= 0
-    row, column = row[used], column[used]
+    columns = [found[found >= 0] for found in (column[document] for document in documents)]
+    row, column = np.repeat(np.arange(len(columns)), list(map(len, columns))), np.concatenate(columns)
 
     weights, bias = np.zeros(len(chosen)), flat.bias
     moments, squares = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
