@@ -8,9 +8,9 @@ with the probability of their weighted Jaccard similarity. Levels double in
 width (1, 1, 2, 4, ...), so a frequent shingle costs few processes, and points
 are only drawn up to the time by which all slots are filled.
 
-Slots are banded into buckets. Within a bucket each text is held against the
-smallest id; only where different groups still meet in a bucket are their texts
-compared among themselves. Similarity is always checked on the full multisets.
+Slots are banded into buckets. Within a bucket each text is held against one
+leader; only where different groups still meet in a bucket are its texts
+compared among themselves, in tiles of bounded size. Similarity is always checked on the full multisets.
 Equal texts are collapsed first.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from nearcopy.llm.batches import text_slices
+from nearcopy.llm.embeddings import group_roots
 from nearcopy.operators.components import connected_components
 from nearcopy.session import cut_lineage
 
@@ -33,6 +34,8 @@ BANDS, BAND_SLOTS = 32, 5
 SLOTS = BANDS * BAND_SLOTS
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD_RUN = r"[^\p{L}\p{N}]+"
+#: Texts in a block of a large bucket, texts per task, and shingles multiplied at a time.
+BLOCK_ROWS, TASK_ROWS, COLUMNS = 512, 1024, 2048
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -229,20 +232,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     others = _apart(led.join(most, ["a", "b"], "left_anti").select("a", "b"), connected_components(near, "a", "b"))
     near = near.union(_verified(others, signed, threshold))
 
-    # where a bucket still holds other groups than its leader's, their texts meet all others of the bucket
-    grouped = connected_components(near, "a", "b")
-    of = lambda column: grouped.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
-    members = (
-        members.join(of("number"), "number", "left").join(of("leader"), "leader", "left")
-        .select("band", "number", "leader", F.coalesce("number_group", "number").alias("group"),
-                F.coalesce("leader_group", "leader").alias("leader_group"))
-    )
-    members = cut_lineage(members, "grouped-buckets")
-    strays = members.filter("group != leader_group").select("band", F.col("number").alias("x"), F.col("group").alias("x_group"))
-    met = strays.join(members.filter("number != leader"), "band").filter("group != x_group")
-    met = met.groupBy(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b")).agg(
-        F.count_distinct("band").alias("bands")).filter(F.col("bands") >= 2)
-    near = near.union(_verified(met.join(led, ["a", "b"], "left_anti").select("a", "b"), signed, threshold))
+    # where a bucket still holds several groups besides its leader, its texts are compared among themselves
+    grouped = connected_components(near, "a", "b").select(F.col("node").alias("number"), F.col("component").alias("group"))
+    rest = members.filter("number != leader").join(grouped, "number", "left").select(
+        "band", "number", F.coalesce("group", "number").alias("group"))
+    near = near.union(_among_themselves(cut_lineage(rest, "grouped-buckets"), signed, threshold))
 
     groups = distinct.join(connected_components(near, "a", "b").withColumnRenamed("node", "number"), "number", "left")
     groups = groups.withColumn("component", F.coalesce("component", "number"))
@@ -255,6 +249,75 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def _among_themselves(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between different groups of each ``band``, enough to join the groups they connect.
+
+    ``rest`` has ``band, number, group``. Buckets with the same members are
+    compared once. Large buckets are cut into blocks, every two of which meet;
+    tasks get many small buckets or few large ones, about ``TASK_ROWS`` texts.
+    """
+    buckets = rest.groupBy("band").agg(
+        F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"),
+        F.bit_xor(F.xxhash64("number")).alias("members"), F.sum(F.hash("number").cast("long")).alias("check"))
+    buckets = buckets.filter("low < high").groupBy("size", "members", "check").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    cells = (
+        rest.join(buckets.select("band", blocks.alias("blocks")), "band")
+        .withColumn("block", F.pmod(F.xxhash64("number"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("number", "group", "block", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    )
+    cells = cut_lineage(cells, "bucket-cells")
+    tasks = max(1, cells.count() // TASK_ROWS)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("cell")
+        hashes, text, weight = weighted(*shingles(table["words"].combine_chunks()))
+        # the n-th occurrence of a shingle is an element of its own, so multisets become sets
+        nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        elements = mixed(np.repeat(hashes, weight) + nth.astype(np.uint64) * GOLDEN)
+        sizes = np.bincount(text, weight, minlength=len(table)).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        cell, number, group, block = (table[c].to_numpy() for c in ("cell", "number", "group", "block"))
+        starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1 if cell[0] > 0 else cell[0] + 1))
+        a, b = [], []
+        for lo, hi in zip(starts, [*starts[1:], len(cell)]):
+            apart = group[lo:hi, None] != group[lo:hi]
+            if block[lo:hi].min() != block[lo:hi].max():
+                apart &= block[lo:hi, None] != block[lo:hi]
+            if not apart.any():
+                continue
+            shared = _shared(elements[ends[lo]:ends[hi]], np.repeat(np.arange(hi - lo), sizes[lo:hi]), hi - lo)
+            linked = apart & (shared >= threshold * (sizes[lo:hi, None] + sizes[lo:hi] - shared))
+            root = group_roots(linked)
+            found = np.flatnonzero(root != np.arange(hi - lo))
+            a.append(number[lo + root[found]])
+            b.append(number[lo + found])
+        return pa.table({c: np.concatenate([np.zeros(0, np.int64), *x]) for c, x in (("a", a), ("b", b))})
+
+    rows = cells.join(texts.select("number", "text"), "number").select(
+        "number", "group", "block", "cell", plain_words("text").alias("words"), F.pmod(F.hash("cell"), F.lit(tasks)).alias("task"))
+    return cut_lineage(rows.groupBy("task").applyInArrow(compare, "a long, b long"), "near-pairs")
+
+
+def _shared(elements: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """Number of elements that each two owners have in common."""
+    _, column, count = np.unique(elements, return_inverse=True, return_counts=True)
+    common = count > 1
+    place = np.cumsum(common) - 1
+    of = common[column]
+    column, owner = place[column[of]], owner[of]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((owners, owners), dtype=np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        lo, hi = np.searchsorted(column, [first, first + COLUMNS])
+        part = np.zeros((owners, min(COLUMNS, int(common.sum()) - first)), dtype=np.float32)
+        part[owner[lo:hi], column[lo:hi] - first] = 1
+        shared += part @ part.T
+    return shared.astype(np.float64)
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose two sides are not yet in one group."""
     side = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
