@@ -125,7 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on at most ``sample`` confirmed toxic and ``sample`` unlabelled documents.
 
     Both are those with the lowest hash of their id, outside ``held_out``. The
-    class prior is the share of toxic rows among all labels outside it.
+    class prior is the share of toxic rows among all labels outside it, drawn
+    towards a tenth and at most 0.4, so that no labels mean no toxic documents.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).alias("toxic"))
     known = known.filter(F.col("id").isNotNull() & F.col("toxic").isNotNull() & ~held_out("id"))
@@ -151,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
     documents = [x.values.to_numpy() for x in fitted["buckets"]] if fitted.num_rows else []
     positive = np.array(fitted["positive"].to_pylist(), dtype=bool)
-    return fit_non_negative_pu(documents, positive, prior=(toxic + 1) / (total + 2))
+    return fit_non_negative_pu(documents, positive, prior=min(0.4, (toxic + 1) / (total + 10)))
 
 
 def toxicity(text: Column | str, model: LinearModel) -> Column:
