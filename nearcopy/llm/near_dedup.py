@@ -202,9 +202,9 @@ def _signed(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...])
     return cut_lineage(rows.mapInArrow(sign, schema), "signed-texts")
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
-                          keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row of ``docs``: ``id_col``, ``group_id``, ``kept`` and a struct ``row`` of the ``keep`` columns.
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          threshold: float = 0.8) -> DataFrame:
+    """Per row of ``docs``: ``id_col``, ``group_id`` and ``kept``.
 
     A group holds the texts that can be reached from one another through pairs of
     at least ``threshold`` weighted Jaccard similarity; ``group_id`` is its
@@ -212,6 +212,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     letters and digits. Texts without words, and rows without an id, are alone
     and kept. Of repeated rows one is kept.
     """
+    return _grouped(docs, id_col, text_col, threshold, ()).select(F.col("id").alias(id_col), "group_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns."""
+    others = tuple(c for c in docs.columns if c != text_col)
+    kept = _grouped(docs, id_col, text_col, threshold, others).filter("kept")
+    return kept.select(*(F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float, keep: tuple[str, ...]) -> DataFrame:
+    """``id``, ``text``, ``row`` (the ``keep`` columns), ``group_id`` and ``kept`` of every row."""
     if not 0.5 <= threshold <= 1:
         raise ValueError("bands are set for thresholds from 0.5 to 1")
     signed = _signed(docs, id_col, text_col, keep)
@@ -224,27 +236,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = members.groupBy("band").agg(F.min("number").alias("leader"), F.count("*").alias("size")).filter("size > 1")
     members = cut_lineage(members.join(shared.drop("size"), "band"), "shared-buckets")
 
+    # only these texts are read again, so the others are not shuffled for each comparison
+    texts = cut_lineage(signed.select("number", "text").join(members.select("number").distinct(), "number", "left_semi"),
+                        "shared-texts")
+
     # first each text against the leader it shares most buckets with, then against its other leaders
     led = members.filter("number != leader").groupBy(F.col("leader").alias("a"), F.col("number").alias("b")).count()
     led = cut_lineage(led, "leaders")
     most = led.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
-    near = _verified(most, signed, threshold)
+    near = _verified(most, texts, threshold)
     others = _apart(led.join(most, ["a", "b"], "left_anti").select("a", "b"), connected_components(near, "a", "b"))
-    near = near.union(_verified(others, signed, threshold))
+    near = near.union(_verified(others, texts, threshold))
 
     # where a bucket still holds several groups besides its leader, its texts are compared among themselves
     grouped = connected_components(near, "a", "b").select(F.col("node").alias("number"), F.col("component").alias("group"))
     rest = members.filter("number != leader").join(grouped, "number", "left").select(
         "band", "number", F.coalesce("group", "number").alias("group"))
-    near = near.union(_among_themselves(cut_lineage(rest, "grouped-buckets"), signed, threshold))
+    near = near.union(_among_themselves(cut_lineage(rest, "grouped-buckets"), texts, threshold))
 
     groups = distinct.join(connected_components(near, "a", "b").withColumnRenamed("node", "number"), "number", "left")
     groups = groups.withColumn("component", F.coalesce("component", "number"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("head"))
     heads = groups.join(firsts, "component").select("digest", "head")
     return (
-        signed.select("number", "id", "kept", F.when(usable, F.col("digest")).alias("digest")).join(heads, "digest", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("head.id", "id").alias("group_id"),
+        signed.select("number", "id", "text", "kept", F.when(usable, F.col("digest")).alias("digest")).join(heads, "digest", "left")
+        .select("id", "text", F.coalesce("head.id", "id").alias("group_id"),
                 F.coalesce(F.col("head.number") == F.col("number"), F.lit(True)).alias("kept"), F.col("kept").alias("row"))
     )
 
@@ -323,9 +339,3 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     side = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
     joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
     return joined.filter(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns."""
-    kept = near_duplicate_groups(docs, keep=tuple(docs.columns), **options).filter("kept")
-    return kept.select(*(F.col("row")[c].alias(c) for c in docs.columns))

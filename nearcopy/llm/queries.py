@@ -62,7 +62,7 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep."""
-    return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents")).drop("row")
+    return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
