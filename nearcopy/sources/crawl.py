@@ -64,7 +64,7 @@ def selected_entries(text_files: DataFrame) -> DataFrame:
         "listed_at",
         "read_error",
         decoded_text("content").alias("text"),
-    ).withColumn("loads", F.col("text").isNotNull() & F.col("read_error").isNull())
+    ).withColumn("loads", F.col("text").isNotNull())
 
 
 def load_texts(text_files: DataFrame) -> DataFrame:
