@@ -34,6 +34,9 @@ INT_MAX = np.int32(2147483647)
 # hash runs a dozen passes over it, which is fastest while it stays in cache.
 _CELLS_PER_CHUNK = 1 << 18
 
+# Bound on the scratch memory of one run of ranges in ``min_hash_ranges``.
+_RUN_BYTES = 1 << 25
+
 
 def _rotl(x: np.ndarray, r: int) -> np.ndarray:
     return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
@@ -151,26 +154,40 @@ def min_hash_ranges(
 
     ``owner[i]`` names the row (document) that range ``i`` belongs to; it must
     be non-decreasing. Owners without ranges keep ``2147483647`` in every slot,
-    the value MinHash starts from. Repeated strings are hashed once.
+    the value MinHash starts from. Ranges are hashed and reduced in runs of
+    bounded size, so memory does not grow with their number; a string repeated
+    within a run is hashed once.
     """
     starts = np.asarray(starts, dtype=np.int64)
     lengths = np.asarray(lengths, dtype=np.int64)
     owner = np.asarray(owner, dtype=np.int64)
     out = np.full((num_owners, num_seeds), INT_MAX, dtype=np.int32)
-    if len(starts) == 0:
-        return out
-    u_data, u_offsets, which = _distinct_ranges(data, starts, lengths)
-    hashes = hash_ranges(u_data, u_offsets[:-1], np.diff(u_offsets), num_seeds)
-    step = max(1, 4 * _CELLS_PER_CHUNK // max(1, num_seeds))
-    for lo in range(0, len(which), step):
-        own = owner[lo : lo + step]
+    for lo, hi in _bounded_runs(lengths, num_seeds):
+        u_data, u_offsets, which = _distinct_ranges(data, starts[lo:hi], lengths[lo:hi])
+        hashes = hash_ranges(u_data, u_offsets[:-1], np.diff(u_offsets), num_seeds)
+        own = owner[lo:hi]
         seg_start = np.concatenate(([0], np.flatnonzero(np.diff(own)) + 1))
-        mins = np.minimum.reduceat(hashes[which[lo : lo + step]], seg_start, axis=0)
+        mins = np.minimum.reduceat(hashes[which], seg_start, axis=0)
         who = own[seg_start]
         out[who] = np.minimum(out[who], mins)
     return out
 
 
+def _bounded_runs(lengths: np.ndarray, num_seeds: int):
+    """Cut ranges into runs ``(lo, hi)`` whose scratch arrays fit ``_RUN_BYTES``.
+
+    A range needs its hashes plus about 24 bytes of index per byte of text. A
+    range that exceeds the bound alone forms its own run.
+    """
+    needed = np.cumsum(24 * lengths + 4 * num_seeds)
+    lo = 0
+    while lo < len(lengths):
+        before = needed[lo - 1] if lo else 0
+        hi = max(lo + 1, int(np.searchsorted(needed, before + _RUN_BYTES, side="right")))
+        yield lo, hi
+        lo = hi
+
+
 def murmur3_32(value: bytes | str, seed: int = 0) -> int:
     """Signed MurmurHash3 x86_32 of one value; a convenience for small inputs."""
     raw = value.encode("utf-8") if isinstance(value, str) else bytes(value)

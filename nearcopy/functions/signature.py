@@ -22,10 +22,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from nearcopy.functions.murmur import hash_ranges, min_hash_ranges
+from nearcopy.functions.murmur import INT_MAX, hash_ranges, min_hash_ranges
 
 SIGNATURE_TYPE = ArrayType(IntegerType())
 
+# Texts are cut into windows of this size, which bounds memory per Python worker.
+WINDOW_BYTES = 1 << 20
+WINDOW_WORDS = 1 << 17
+
 
 def _string_buffers(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Absolute offsets (length + 1) and the byte buffer of a string array."""
@@ -80,11 +84,40 @@ def _list_of_ints(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1), type=pa.int32()))
 
 
+def text_windows(data: np.ndarray, offsets: np.ndarray, k: int):
+    """Cut a batch of texts into windows of bounded size.
+
+    Yields ``(first, window)``: ``window`` holds the offsets of consecutive texts
+    starting with text ``first``. A text longer than a window comes alone, in
+    several windows that overlap by ``k - 1`` words, so no shingle is lost.
+    """
+    first, n_docs = 0, len(offsets) - 1
+    while first < n_docs:
+        stop = int(np.searchsorted(offsets, offsets[first] + WINDOW_BYTES, side="right")) - 1
+        if stop > first:
+            yield first, offsets[first : stop + 1]
+            first = stop
+            continue
+        lo, hi = int(offsets[first]), int(offsets[first + 1])
+        spaces = np.flatnonzero(data[lo:hi] == 0x20) + lo
+        for word in range(0, max(1, len(spaces) + 2 - k), WINDOW_WORDS):
+            last = word + WINDOW_WORDS + k - 2
+            yield first, np.array([
+                lo if word == 0 else spaces[word - 1] + 1,
+                hi if last >= len(spaces) else spaces[last],
+            ])
+        first += 1
+
+
 def signature_matrix_from_texts(texts: pa.Array, k: int, n: int) -> np.ndarray:
     """``(len(texts), n)`` MinHash matrix of canonical texts (null counts as ``''``)."""
     offsets, data = _string_buffers(texts)
-    starts, lengths, owner = shingle_ranges(data, offsets, k)
-    return min_hash_ranges(data, starts, lengths, owner, len(offsets) - 1, n)
+    out = np.full((len(offsets) - 1, n), INT_MAX, dtype=np.int32)
+    for first, window in text_windows(data, offsets, k):
+        starts, lengths, owner = shingle_ranges(data, window, k)
+        rows = out[first : first + len(window) - 1]
+        np.minimum(rows, min_hash_ranges(data, starts, lengths, owner, len(rows), n), out=rows)
+    return out
 
 
 @lru_cache(maxsize=None)

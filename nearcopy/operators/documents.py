@@ -20,18 +20,17 @@ from nearcopy.session import default_parallelism
 CANONICAL = "canonical_text"
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give CPU-heavy Python stages enough tasks.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ``key`` before a CPU-heavy stage.
 
-    A table stored as one large row group is read by one task; hash-partition
-    it by ``key`` (deterministic, so retried tasks see the same rows) when it
-    has fewer partitions than the cluster has cores. Twice as many tasks as
-    cores keeps one long document from holding up a whole stage.
+    Hashing a text costs far more than moving it, and a table stored as one large
+    row group would otherwise be hashed by one task. There are as many tasks as
+    ``spark.sql.shuffle.partitions`` says, and at least two per core, so one long
+    document does not hold up a stage. ``key`` should be nearly unique.
     """
-    target = 2 * default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    spark = df.sparkSession
+    tasks = max(2 * default_parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, key)
 
 
 def canonicalize(df: DataFrame, text_col: str = "text", out: str = CANONICAL) -> DataFrame:
@@ -64,9 +63,13 @@ def with_shingles(df: DataFrame, k: int = SHINGLE_SIZE, canonical_col: str = CAN
 
 def shingle_rows(df: DataFrame, id_col: str = "doc_id", k: int = SHINGLE_SIZE,
                  canonical_col: str = CANONICAL, raw: bool = False) -> DataFrame:
-    """One row per (document, distinct shingle)."""
+    """One row per (document, distinct shingle).
+
+    ``explode`` would add a filter on the set's size below it, which builds every
+    set a second time; the outer form does not.
+    """
     shingled = with_shingles(df.select(id_col, canonical_col), k, canonical_col, raw=raw)
-    return shingled.select(id_col, F.explode("shingles").alias("shingle"))
+    return shingled.select(id_col, F.explode_outer("shingles").alias("shingle")).filter(F.col("shingle").isNotNull())
 
 
 def with_signature(df: DataFrame, k: int = SHINGLE_SIZE, n: int = NUM_HASHES,

@@ -174,10 +174,9 @@ def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.merge_corpora(load_texts(spark, data_dir), _scans(spark, data_dir))
 
 
-def _signed(df: DataFrame, key_cols: list[str], k: int = SHINGLE_SIZE, n: int = NUM_HASHES) -> DataFrame:
-    """Add ``signature`` and ``has_shingles`` to a corpus with a ``text`` column."""
-    base = docs.spread(df, key_cols[0])
-    canon = docs.canonicalize(base, "text")
+def _signed(df: DataFrame, k: int = SHINGLE_SIZE, n: int = NUM_HASHES) -> DataFrame:
+    """Add ``signature`` and ``has_shingles`` to a corpus with ``entry_id`` and ``text`` columns."""
+    canon = docs.canonicalize(docs.spread(df, "entry_id"), "text")
     from nearcopy.functions import text as tx
 
     return (
@@ -189,8 +188,8 @@ def _signed(df: DataFrame, key_cols: list[str], k: int = SHINGLE_SIZE, n: int =
 
 def pairwise_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of documents within each crawl's corpus, zero scores included."""
-    loaded = load_texts(spark, data_dir).select("scan_id", "rel_path", "text")
-    sigs = _signed(loaded, ["rel_path"]).select("scan_id", "rel_path", "signature")
+    loaded = load_texts(spark, data_dir).select("scan_id", "rel_path", "entry_id", "text")
+    sigs = _signed(loaded).select("scan_id", "rel_path", "signature")
     return sim.all_pair_scores(sigs, "rel_path", NUM_HASHES, ["scan_id"], "path_a", "path_b")
 
 
@@ -209,8 +208,7 @@ def write_scan_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 
 def _current_signed(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = merge_corpora(spark, data_dir)
-    return _signed(current, ["rel_path"])
+    return _signed(merge_corpora(spark, data_dir))
 
 
 def root_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
@@ -242,11 +240,13 @@ def duplicate_rate_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.sum(F.octet_length("text")).cast("long").alias("bytes"),
     )
-    pairs = root_near_duplicates(spark, data_dir)
+    sigs = _current_signed(spark, data_dir).select("root", "rel_path", "signature")
+    members, edges = sim.near_duplicate_graph(sigs, "rel_path", NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, ["root"])
+    linked = edges.select("root", F.explode(F.array("_rep_a", "_rep_b")).alias("_rep")).distinct()
+    # a file has a near duplicate if its signature has copies or a link to another signature
     involved = (
-        pairs.select("root", F.col("path_a").alias("p"))
-        .unionByName(pairs.select("root", F.col("path_b").alias("p")))
-        .distinct()
+        members.join(linked.withColumn("_linked", F.lit(True)), ["root", "_rep"], "left")
+        .filter((F.col("_copies") >= 2) | F.col("_linked"))
         .groupBy("root")
         .agg(F.count(F.lit(1)).alias("with_duplicate"))
     )
@@ -461,10 +461,16 @@ def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def original_of_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current file in a near-duplicate cluster, the earliest-modified member."""
-    pairs = global_near_duplicates(spark, data_dir)
-    comps = connected_components(pairs, "entry_a", "entry_b")
+    sigs = _current_signed(spark, data_dir).filter("has_shingles").select("entry_id", "signature")
+    copies, edges = sim.near_duplicate_graph(sigs, "entry_id", NEAR_DUPLICATE_THRESHOLD, NUM_HASHES)
+    comps = connected_components(edges, "_rep_a", "_rep_b").withColumnRenamed("node", "_rep")
+    clustered = (
+        copies.join(comps, "_rep", "left")
+        .filter((F.col("_copies") >= 2) | F.col("component").isNotNull())
+        .select("entry_id", F.coalesce("component", "_rep").alias("component"))
+    )
     modified = _files(spark, data_dir).select("entry_id", "modified_at")
-    members = comps.join(modified, F.col("node") == F.col("entry_id")).select("entry_id", "component", "modified_at")
+    members = clustered.join(modified, "entry_id")
     first = members.groupBy("component").agg(
         F.min(F.struct("modified_at", "entry_id")).alias("_first"), F.count(F.lit(1)).alias("cluster_size")
     )

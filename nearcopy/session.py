@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,19 +57,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/nearcopy-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def cut_lineage(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` once as a Parquet table below the shared checkpoint folder and read it back.
 
     Later stages start from the stored table, so a lost executor costs a
     re-read rather than a recomputation of everything before it. The plan runs
     exactly once: an eager ``checkpoint()`` of an unpersisted DataFrame runs it
-    twice (one job to count, another to write the files).
+    twice (one job to count, another to write the files). With ``keep`` the table
+    outlives an enclosing ``temporary_tables``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    made = _temporary.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the tables that ``cut_lineage`` stores inside the block when it ends.
+
+    What the block hands on must be stored with ``keep``: a DataFrame that still
+    reads a removed table fails.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for table in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)

@@ -29,8 +29,8 @@ def _brute(items, min_match):
 
 
 def test_pairwise_similarity_is_every_pair_within_each_crawl(spark, mid_dir):
-    loaded = crawls.load_texts(spark, mid_dir).select("scan_id", "rel_path", "text")
-    sigs = crawls._signed(loaded, ["rel_path"]).select("scan_id", "rel_path", "signature").collect()
+    loaded = crawls.load_texts(spark, mid_dir).select("scan_id", "rel_path", "entry_id", "text")
+    sigs = crawls._signed(loaded).select("scan_id", "rel_path", "signature").collect()
     want = _brute([(r.scan_id, r.rel_path, r.signature) for r in sigs], 0)
     got = crawls.pairwise_similarity(spark, mid_dir).collect()
     assert {(r.scan_id, r.path_a, r.path_b): r.matches for r in got} == want
