@@ -81,22 +81,22 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, id_col: str = "doc
     slots = earliest_deadline_slots(share_units({s: weights[s] for s in sizes}, period))
     source_type = docs.schema[source_col].dataType
     plan = F.array(*[
-        F.struct(F.lit(s).cast(source_type).alias("source"), F.lit(-(-sizes[s] // BIN_DOCS)).alias("bins"),
-                 F.lit(slots[s]).cast("array<int>").alias("slots"))
-        for s in sizes
+        F.struct(F.lit(n).alias("of"), F.lit(s).cast(source_type).alias("planned"),
+                 F.lit(-(-sizes[s] // BIN_DOCS)).alias("bins"), F.lit(slots[s]).cast("array<int>").alias("slots"))
+        for n, s in enumerate(sizes)
     ])
     # one row per source, at most ``period``
-    plan = F.broadcast(spark.range(1).select(F.inline(plan)).withColumnRenamed("source", "planned"))
+    plan = F.broadcast(spark.range(1).select(F.inline(plan)))
     binned = rows.join(plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn(
         "bin", F.pmod("order", "bins"))
-    # ranks: documents before the bin, counted over bins, and the rank inside the bin
-    bins = binned.groupBy("planned", "bin").count()
-    before = Window.partitionBy("planned").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select(F.col("planned").alias("of"), F.col("bin").alias("of_bin"),
-                       F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("planned", "bin").orderBy("order", F.xxhash64("row"))
+    # ranks: documents before the bin, counted over bins, and the rank inside the bin; join and
+    # window share their keys, so whole documents are shuffled once for both
+    bins = binned.groupBy("of", "bin").count()
+    before = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.select("of", "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("of", "bin").orderBy("order", F.xxhash64("row"))
     rank = F.col("before") + F.row_number().over(inside) - 1
-    ranked = binned.join(bins, F.col("planned").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("of_bin")))
+    ranked = binned.join(bins, ["of", "bin"])
     units = F.size("slots")
     return (
         ranked.withColumn("rank", rank).withColumn("block", F.floor(F.col("rank") / block_docs))
