@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from nearcopy.llm.batches import text_slices
 from nearcopy.llm.embeddings import group_roots
 from nearcopy.operators.components import connected_components
-from nearcopy.session import cut_lineage
+from nearcopy.session import cut_lineage, temporary_tables
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 32, 5
@@ -228,6 +228,17 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float, keep
         raise ValueError("bands are set for thresholds from 0.5 to 1")
     signed = _signed(docs, id_col, text_col, keep)
     usable = F.col("id").isNotNull() & (F.col("digest") != F.sha2(F.lit(""), 256))
+    with temporary_tables(docs.sparkSession):
+        heads = cut_lineage(_heads(signed, usable, threshold), "group-heads", keep=True)
+    return (
+        signed.select("number", "id", "text", "kept", F.when(usable, F.col("digest")).alias("digest")).join(heads, "digest", "left")
+        .select("id", "text", F.coalesce("head.id", "id").alias("group_id"),
+                F.coalesce(F.col("head.number") == F.col("number"), F.lit(True)).alias("kept"), F.col("kept").alias("row"))
+    )
+
+
+def _heads(signed: DataFrame, usable: Column, threshold: float) -> DataFrame:
+    """``digest`` of every distinct text and ``head``, the ``id`` and ``number`` of its group's first row."""
     distinct = cut_lineage(
         signed.filter(usable).groupBy("digest").agg(F.min("number").alias("number"), F.min(F.struct("id", "number")).alias("first")),
         "distinct-texts")
@@ -257,12 +268,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float, keep
     groups = distinct.join(connected_components(near, "a", "b").withColumnRenamed("node", "number"), "number", "left")
     groups = groups.withColumn("component", F.coalesce("component", "number"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("head"))
-    heads = groups.join(firsts, "component").select("digest", "head")
-    return (
-        signed.select("number", "id", "text", "kept", F.when(usable, F.col("digest")).alias("digest")).join(heads, "digest", "left")
-        .select("id", "text", F.coalesce("head.id", "id").alias("group_id"),
-                F.coalesce(F.col("head.number") == F.col("number"), F.lit(True)).alias("kept"), F.col("kept").alias("row"))
-    )
+    return groups.join(firsts, "component").select("digest", "head")
 
 
 def _among_themselves(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
