@@ -482,11 +482,12 @@ def canonical_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shingles over the corpus (HyperLogLog++), and documents with shingles."""
-    rows = build_shingles(spark, data_dir)
-    return rows.agg(
-        F.approx_count_distinct("shingle", rsd=0.005).cast("long").alias("distinct_shingles"),
-        F.count_distinct(ID).cast("long").alias("documents"),
-    )
+    # counted apart: beside an exact distinct count Spark would keep one sketch per document
+    long_enough = _canonical(spark, data_dir).filter(F.size(tx.words(docs.CANONICAL)) >= SHINGLE_SIZE)
+    documents = long_enough.select(ID).distinct().agg(F.count(ID))
+    return build_shingles(spark, data_dir).agg(
+        F.approx_count_distinct("shingle", rsd=0.005).cast("long").alias("distinct_shingles")
+    ).withColumn("documents", documents.scalar())
 
 
 def _shingle_overlap(pairs: DataFrame, shingles: DataFrame, a: str = "doc_a", b: str = "doc_b") -> DataFrame:
