@@ -10,7 +10,7 @@ of the member key picks the block), every member is replicated to the tiles
 whose signatures are compared with NumPy. Work per task is bounded by the
 tile size whatever the data looks like, and each tile emits only what the
 caller asks for: every pair, the pairs at or above a match count, a histogram
-of match counts, each member's best partners, or pairs verified for one band.
+of match counts, or each member's best partners.
 
 Each unordered pair is produced by exactly one tile, with ``key_a < key_b``.
 """
@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from nearcopy.session import cut_lineage
 
 TILE_ROWS = 1024
+#: Members in a block of a group whose pairs are found by a join.
+BLOCK_ROWS = 256
 _GROUP = "_pair_group"
 
 
@@ -251,6 +253,25 @@ def list_pairs(df: DataFrame, key: str, group_cols=None, tile_rows: int | None =
     return _strip_group(out, groups)
 
 
+def member_pairs(members: DataFrame, key: str, group_cols: list[str], key_a: str, key_b: str) -> DataFrame:
+    """Pairs ``key_a < key_b`` of the members of each group, for groups that are mostly small.
+
+    ``members`` has one row per group and member, with the group's size in
+    ``_size``. A hash of the key deals each group's members into blocks of about
+    ``BLOCK_ROWS``, and members meet by an equi-join on the group and two
+    blocks: a large group spreads over many join keys, a small one has one.
+    """
+    blocks = F.ceil(F.col("_size") / F.lit(BLOCK_ROWS)).cast("int")
+    dealt = members.select(
+        *group_cols, key, F.pmod(F.xxhash64(key), blocks).cast("int").alias("_block"), (blocks - 1).alias("_last"))
+    left = dealt.select(*group_cols, F.col(key).alias("_x"), F.col("_block").alias("_lo"),
+                        F.explode(F.sequence("_block", "_last")).alias("_hi"))
+    right = dealt.select(*group_cols, F.col(key).alias("_y"), F.explode(F.sequence(F.lit(0), "_block")).alias("_lo"),
+                         F.col("_block").alias("_hi"))
+    met = left.join(right, [*group_cols, "_lo", "_hi"]).filter("_lo < _hi OR _x < _y")
+    return met.select(*group_cols, F.least("_x", "_y").alias(key_a), F.greatest("_x", "_y").alias(key_b))
+
+
 def match_histogram(df: DataFrame, key: str, signature: str, width: int, group_cols=None,
                     tile_rows: int | None = None) -> DataFrame:
     """Number of pairs per match count ``0..width`` (within each group).
@@ -332,52 +353,6 @@ def best_partners(df: DataFrame, key: str, signature: str, width: int, k: int, g
     return _strip_group(out.select(*groups, "key", "rank", "other", "matches"), groups)
 
 
-def verify_band_pairs(df: DataFrame, key: str, signature: str, width: int, bands: list[tuple[int, int]],
-                      min_matches: int, group_cols, band_col: str = "band",
-                      tile_rows: int | None = None, key_a: str = "key_a", key_b: str = "key_b") -> DataFrame:
-    """Exact verification of LSH bucket members, each qualifying pair emitted once.
-
-    ``df`` holds one row per (bucket, member), where the bucket is given by
-    ``group_cols`` and includes ``band_col``. A pair is emitted by the bucket of
-    the first band on which the two signatures agree, and only if they have at
-    least ``min_matches`` equal slots; other buckets that also hold the pair
-    skip it, so no distinct is needed afterwards.
-    """
-    tiled, groups = _prepare(df, group_cols, key, [signature], tile_rows)
-    key_type = _field(df, key).dataType
-    keep_groups = [g for g in groups if g not in (band_col,) and not g.startswith("_bucket")]
-    schema = T.StructType(
-        [_field(tiled, c) for c in keep_groups]
-        + [T.StructField(key_a, key_type), T.StructField(key_b, key_type), T.StructField("matches", T.LongType()),
-           T.StructField("bands", T.IntegerType())]
-    )
-    starts = np.array([s for s, _ in bands], dtype=np.int64)
-
-    def run(table: pa.Table) -> pa.Table:
-        tile = _Tile(table, key, signature, width)
-        band = int(table.column(band_col)[0].as_py())
-        m = matches_matrix(tile.sig_a, tile.sig_b)
-        mask = tile.pair_mask() & (m >= min_matches)
-        i, j = np.nonzero(mask)
-        agreeing = np.zeros(0, dtype=np.int32)
-        if len(i):
-            eq = tile.sig_a[i] == tile.sig_b[j]
-            # a band agrees when all its slots are equal; the pair belongs to the
-            # bucket of its first agreeing band
-            agree = np.add.reduceat((~eq).astype(np.int32), starts, axis=1) == 0
-            first = np.where(agree.any(axis=1), np.argmax(agree, axis=1), -1)
-            own = first == band
-            i, j = i[own], j[own]
-            agreeing = agree[own].sum(axis=1).astype(np.int32)
-        a, b = tile.ordered(i, j)
-        cols = _group_values(table, keep_groups, len(i))
-        cols.update({key_a: a, key_b: b, "matches": pa.array(m[i, j].astype(np.int64)),
-                     "bands": pa.array(agreeing, type=pa.int32())})
-        return pa.table(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
-
-    return _by_tile(tiled, groups).groupBy(*groups, "_lo", "_hi").applyInArrow(run, schema)
-
-
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     mapping = {
         T.LongType: pa.int64(),

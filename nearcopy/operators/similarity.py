@@ -69,7 +69,13 @@ def collapse_identical(sigs: DataFrame, key: str, group_cols: list[str]) -> tupl
     return reps.drop("_sh"), members
 
 
-HOT_BUCKET = 256
+def _bands_select(n: int, bands: int) -> bool:
+    """Do bands have two slots or more, so that sharing one says something?
+
+    Most pairs of texts agree in some single slot: bands that narrow would list
+    nearly every pair, and several times. This depends on the threshold alone.
+    """
+    return bands <= n // 2
 
 
 def _band_agreement(a: str, b: str, bounds) -> "F.Column":
@@ -77,32 +83,24 @@ def _band_agreement(a: str, b: str, bounds) -> "F.Column":
     return F.array(*[F.slice(a, s + 1, e - s) == F.slice(b, s + 1, e - s) for s, e in bounds])
 
 
-def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, min_match: int,
-                      hot_bucket: int | None = None) -> DataFrame:
+def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, min_match: int) -> DataFrame:
     """Verified pairs of distinct signatures that agree on at least one band.
 
     Each representative is bucketed once per band by a hash of its band slice.
-    Buckets of up to ``hot_bucket`` members are expanded with an equi-join on
-    the bucket and verified with JVM array expressions; larger buckets go to
-    the bounded tile scan. A pair is kept only by the bucket of its first
-    agreeing band (exact slot equality), so every pair comes out once.
+    Members of a bucket meet by an equi-join that spreads large buckets, and are
+    verified with JVM array expressions. A pair is kept only by the bucket of its
+    first agreeing band (exact slot equality), so every pair comes out once.
     """
-    hot_bucket = HOT_BUCKET if hot_bucket is None else hot_bucket
     band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
     banded = reps.select(*group_cols, "_rep", F.posexplode(band_values).alias("band", "_bucket"))
     bucket = [*group_cols, "band", "_bucket"]
     sizes = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") >= 2)
-    # stored once: both bucket paths read it, and the hot path is skipped when empty
+    # stored once: both sides of the join read it
     shared = cut_lineage(banded.join(sizes, bucket), "band-buckets")
-    sig_of = reps.select(*group_cols, "_rep", "signature")
-
-    small = shared.filter(F.col("_size") <= hot_bucket).drop("_size")
-    left = small.withColumnRenamed("_rep", "_rep_a")
-    right = small.withColumnRenamed("_rep", "_rep_b")
-    cand = left.join(right, bucket).filter(F.col("_rep_a") < F.col("_rep_b"))
-    sa = sig_of.withColumnRenamed("_rep", "_rep_a").withColumnRenamed("signature", "_sa")
-    sb = sig_of.withColumnRenamed("_rep", "_rep_b").withColumnRenamed("signature", "_sb")
-    checked = (
+    cand = pr.member_pairs(shared, "_rep", bucket, "_rep_a", "_rep_b")
+    sa = reps.select(*group_cols, F.col("_rep").alias("_rep_a"), F.col("signature").alias("_sa"))
+    sb = reps.select(*group_cols, F.col("_rep").alias("_rep_b"), F.col("signature").alias("_sb"))
+    return (
         cand.join(sa, [*group_cols, "_rep_a"]).join(sb, [*group_cols, "_rep_b"])
         .withColumn("_agree", _band_agreement("_sa", "_sb", bounds))
         .withColumn("matches", slot_matches("_sa", "_sb"))
@@ -111,16 +109,6 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
                 F.size(F.filter("_agree", lambda x: x)).cast("int").alias("bands"))
     )
 
-    hot_members = shared.filter(F.col("_size") > hot_bucket)
-    if hot_members.isEmpty():
-        return checked
-    hot = hot_members.drop("_size").join(sig_of, [*group_cols, "_rep"])
-    hot_pairs = pr.verify_band_pairs(
-        hot, "_rep", "signature", n, bounds, min_match, group_cols=bucket,
-        key_a="_rep_a", key_b="_rep_b",
-    )
-    return checked.unionByName(hot_pairs)
-
 
 def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str, group_cols: list[str],
             n: int, key_a: str, key_b: str, bands_total: int | None) -> DataFrame:
@@ -138,18 +126,9 @@ def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str,
             "bands",
         )
     )
-    sized = members.join(reps.filter(F.col("_copies") >= 2).select(*group_cols, "_rep", "_copies"),
+    sized = members.join(reps.filter(F.col("_copies") >= 2).select(*group_cols, "_rep", F.col("_copies").alias("_size")),
                          [*group_cols, "_rep"])
-    # small groups of copies pair up by an equi-join; large ones go to bounded tiles
-    small = sized.filter(F.col("_copies") <= HOT_BUCKET).drop("_copies")
-    xa = small.withColumnRenamed(key, key_a)
-    xb = small.withColumnRenamed(key, key_b)
-    small_pairs = xa.join(xb, [*group_cols, "_rep"]).filter(F.col(key_a) < F.col(key_b)).select(*group_cols, key_a, key_b)
-    copy_pairs = small_pairs
-    if not reps.filter(F.col("_copies") > HOT_BUCKET).isEmpty():
-        large = sized.filter(F.col("_copies") > HOT_BUCKET).drop("_copies")
-        large_pairs = pr.list_pairs(large, key, group_cols=[*group_cols, "_rep"], key_a=key_a, key_b=key_b)
-        copy_pairs = copy_pairs.unionByName(large_pairs.select(*group_cols, key_a, key_b))
+    copy_pairs = pr.member_pairs(sized, key, [*group_cols, "_rep"], key_a, key_b)
     copy_pairs = copy_pairs.select(
         *group_cols, key_a, key_b, F.lit(n).cast("long").alias("matches"),
         F.lit(bands_total).cast("int").alias("bands"),
@@ -163,19 +142,17 @@ def near_duplicates(sigs: DataFrame, key: str = "doc_id", threshold: float = 0.8
 
     Lossless banding: a pair with at least ``m`` equal slots differs in at most
     ``n - m``, so among ``n - m + 1`` disjoint bands one is identical. Only
-    members of shared band buckets are compared, exactly, tile by tile, and
-    each qualifying pair is emitted once by its first agreeing band. Identical
-    signatures are collapsed first and expanded at the end. The result equals
-    ``all_pair_scores`` filtered by score.
+    members of shared band buckets are compared, exactly, and each qualifying
+    pair is emitted once by its first agreeing band. Identical signatures are
+    collapsed first and expanded at the end. The result equals
+    ``all_pair_scores`` filtered by score, which is what low thresholds use.
     """
     group_cols = list(group_cols or [])
     m = min_matches(threshold, n)
     if m > n:
         return all_pair_scores(sigs, key, n, group_cols, key_a, key_b).filter(F.lit(False))
     nbands = n - m + 1
-    if m == 0 or nbands > n // 2:
-        # low thresholds: bands of one or two slots gather huge buckets; a
-        # filtered tile scan is cheaper and just as exact
+    if not _bands_select(n, nbands):
         return all_pair_scores(sigs, key, n, group_cols, key_a, key_b, min_match=m)
     bounds = band_bounds(n, nbands)
     reps, members = collapse_identical(sigs.select(*group_cols, key, "signature"), key, group_cols)
@@ -242,7 +219,7 @@ def near_duplicate_graph(sigs: DataFrame, key: str = "doc_id", threshold: float
     m = min_matches(threshold, n)
     reps, members = collapse_identical(sigs.select(*group_cols, key, "signature"), key, group_cols)
     nbands = n - m + 1
-    if m == 0 or nbands > n // 2:
+    if not _bands_select(n, nbands):
         edges = pr.scan_pairs(reps, "_rep", "signature", n, group_cols=group_cols or None, min_matches=m,
                               key_a="_rep_a", key_b="_rep_b")
     else:

@@ -9,6 +9,8 @@ tile scan and banded search of ``operators.similarity``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from nearcopy.operators import documents as docs
 from nearcopy.operators import similarity as sim
 from nearcopy.operators.components import connected_components
 from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE
-from nearcopy.session import cut_lineage
+from nearcopy.session import scratch_path
 from nearcopy.sources import crawl
 from nearcopy.sources.tables import read_table
+from nearcopy.sources.versioned import VersionedTable
 
 # Reference SQL (DuckDB, tables registered as views under their names) for some jobs below.
 _SELECTED = r"""
@@ -481,7 +484,23 @@ def original_of_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+def reuse_signatures(texts: DataFrame, store: VersionedTable) -> DataFrame:
+    """``_digest, signature`` of all stored texts, after signing those of ``texts`` that are new.
+
+    Each call adds one version to ``store`` with the new texts alone, so a text
+    seen in an earlier crawl is never hashed again.
+    """
+    stored = [store.read(version) for version in store.versions()]
+    if stored:
+        texts = texts.join(reduce(DataFrame.unionByName, stored).select("_digest"), "_digest", "left_anti")
+    fresh = docs.with_signature(docs.canonicalize(docs.spread(texts, "_digest"), "text")).select("_digest", "signature")
+    latest = store.latest_version()
+    store.commit(fresh, 0 if latest is None else latest + 1)
+    return reduce(DataFrame.unionByName, [*stored, store.read()])
+
+
+def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE_THRESHOLD,
+                             signatures: VersionedTable | None = None) -> DataFrame:
     """For each crawl, near duplicates of its new or changed files in the root's corpus as it stood.
 
     Fresh files of a crawl are the keys it loaded that the previous crawl of
@@ -489,7 +508,8 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     bytes. The reference set is the root's merged corpus after that crawl:
     each key's version is valid from the crawl that loaded it until a later
     crawl loads different bytes. Every distinct text is signed once and
-    reused by all crawls. Distinct signatures of fresh files meet distinct
+    reused by all crawls; pass the same ``signatures`` table to later runs and
+    they sign only texts that came since. Distinct signatures of fresh files meet distinct
     signatures of the root's versions only through shared LSH band buckets
     (lossless for the threshold) and are verified exactly; the verified
     signature pairs are then expanded to files and the crawl's validity
@@ -515,9 +535,9 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
         F.col("_t").alias("_from"), "_until",
     )
     texts = ver.select("_digest", "text").dropDuplicates(["_digest"])
-    sigs = docs.with_signature(docs.canonicalize(docs.spread(texts, "_digest"), "text")).select("_digest", "signature")
+    store = signatures or VersionedTable(spark, scratch_path(spark, "version-signatures"))
     # texts with equal signatures (copies, shingle-less files) share one signature id
-    sigs = cut_lineage(sigs.withColumn("_sh", F.xxhash64("signature")), "version-signatures")
+    sigs = reuse_signatures(texts, store).withColumn("_sh", F.xxhash64("signature"))
     sig_ids = sigs.groupBy("_sh", "signature").agg(F.min("_digest").alias("_sid"))
     sid_of = sigs.join(sig_ids, ["_sh", "signature"]).select("_digest", "_sid")
     fresh = fresh.join(sid_of, "_digest")

@@ -109,18 +109,3 @@ def merge_corpora(loaded: DataFrame, scans: DataFrame) -> DataFrame:
         F.col("_v.entry_id").alias("entry_id"),
         F.col("_v.text").alias("text"),
     )
-
-
-def current_corpus_with_time(loaded: DataFrame, scans: DataFrame) -> DataFrame:
-    """``merge_corpora`` plus ``loaded_at``: the start time of the winning crawl."""
-    timed = loaded.join(scans.select("scan_id", "started_at"), "scan_id")
-    best = timed.groupBy("root", "rel_path").agg(
-        F.max(F.struct("started_at", "scan_id", "entry_id", "text")).alias("_v")
-    )
-    return best.select(
-        "root", "rel_path",
-        F.col("_v.scan_id").alias("scan_id"),
-        F.col("_v.entry_id").alias("entry_id"),
-        F.col("_v.text").alias("text"),
-        F.col("_v.started_at").alias("loaded_at"),
-    )

@@ -3,7 +3,7 @@
 The signatures are invented: slot values come from a small alphabet so that
 many pairs agree on many slots, and one large group of identical copies
 stands in for a hot key. Tiles and buckets are made tiny so that every code
-path (several blocks, off-diagonal tiles, hot buckets) runs.
+path (several blocks, off-diagonal tiles, large buckets) runs.
 """
 
 import itertools
@@ -35,7 +35,7 @@ def _signatures(seed=3, docs=60, copies=25):
 @pytest.fixture()
 def small_tiles(monkeypatch):
     monkeypatch.setattr(pr, "TILE_ROWS", 7)
-    monkeypatch.setattr(sim, "HOT_BUCKET", 4)
+    monkeypatch.setattr(pr, "BLOCK_ROWS", 4)
 
 
 def _frame(spark, sigs, key_type="long"):
@@ -62,7 +62,7 @@ def test_all_pairs_match_brute_force(spark, small_tiles, key_type):
     assert got == _brute(sigs, keys)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 0.95, 1.0])
+@pytest.mark.parametrize("threshold", [0.0, 0.3, 0.5, 0.7, 0.8, 0.95, 1.0])
 def test_banded_search_is_lossless(spark, small_tiles, threshold):
     sigs = _signatures()
     df, keys = _frame(spark, sigs)

@@ -1,12 +1,16 @@
 """Crawl and verdict jobs over a few made-up files whose results are worked out by hand."""
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearcopy.operators import documents as docs
 from nearcopy.plans import crawls, verdicts
+from nearcopy.session import scratch_path
+from nearcopy.sources.versioned import VersionedTable
+from nearcopy.streaming import events, listings
 
 COLOURS, NUMBERS = "red green blue", "one two three four"
 
@@ -80,3 +84,62 @@ def test_signing_starts_no_job_while_planning(spark):
     signed = docs.signatures(texts)
     assert not context.statusTracker().getJobIdsForGroup("planning")
     assert signed.count() == 2
+
+
+def test_only_texts_of_new_crawls_are_signed(spark, tables):
+    store = VersionedTable(spark, scratch_path(spark, "test-signatures"))
+    texts = crawls.load_texts(spark, tables).select(F.sha2("text", 256).alias("_digest"), "scan_id", "text")
+    first = texts.filter("scan_id = 1").dropDuplicates(["_digest"])
+    assert crawls.reuse_signatures(first, store).count() == 2
+    assert crawls.reuse_signatures(texts.dropDuplicates(["_digest"]), store).count() == 3
+    assert [store.read(version).count() for version in store.versions()] == [2, 1]
+
+
+def test_matches_are_the_same_with_stored_signatures(spark, tables):
+    store = VersionedTable(spark, scratch_path(spark, "test-signatures"))
+    want = [(1, "a.txt", "b.txt"), (1, "b.txt", "a.txt"), (2, "b.txt", "a.txt"), (2, "new.txt", "old.txt")]
+    for _ in range(2):
+        found = crawls.incremental_scan_matches(spark, tables, signatures=store)
+        assert rows(found, "scan_id", "rel_path", "other_path") == want
+    assert [store.read(version).count() for version in store.versions()] == [3, 0]
+
+
+def test_crawl_without_a_readable_file_is_quarantined_once(spark, scratch):
+    scans = spark.createDataFrame([(1, datetime(2026, 3, 1)), (2, datetime(2026, 3, 2)), (3, datetime(2026, 3, 3))],
+                                  "scan_id long, started_at timestamp")
+    loaded = spark.createDataFrame([(1, "/r", "a.txt", 10, COLOURS)],
+                                   "scan_id long, root string, rel_path string, entry_id long, text string")
+    errors = spark.createDataFrame([(20, 2, "/r", "a.txt", "denied")],
+                                   "entry_id long, scan_id long, root string, rel_path string, error string")
+    table, applied = VersionedTable(spark, f"{scratch}/corpus"), VersionedTable(spark, f"{scratch}/applied")
+    for _ in range(2):
+        listings.upsert_scans(spark, loaded, scans, table, applied, errors, f"{scratch}/quarantine")
+    assert rows(applied.read(), "scan_id") == [(1,), (2,)]  # nothing is listed for the third crawl yet
+    assert rows(spark.read.parquet(f"{scratch}/quarantine"), "entry_id", "version") == [(20, 0)]
+    assert rows(listings.snapshot_table(table.read()), "rel_path", "scan_id") == [("a.txt", 1)]
+
+
+EVENT = ("event_id long, root string, rel_path string, action string, entry_id long, occurred_at timestamp, "
+         "received_at timestamp")
+
+
+def test_events_behind_the_watermark_are_dropped(spark, scratch):
+    start = datetime(2026, 3, 1)
+    hour = lambda h: start + timedelta(hours=h)
+    # one event an hour, each received at once; the last to arrive happened in the first hour
+    feed = [(h, "/r", f"{h}.txt", "created", h, hour(h), hour(h)) for h in range(12)]
+    feed.append((99, "/r", "late.txt", "created", 99, hour(0.5), hour(12)))
+    spark.createDataFrame(feed, EVENT).write.parquet(f"{scratch}/file_events.parquet")
+    counts = events.watermarked_event_counts(spark, scratch, waves=3)
+    # the largest time is 11:00, the watermark 10:00: hours up to 09:00 are closed
+    assert rows(counts.orderBy("window_start"), "window_start", "events") == [(hour(h), 1) for h in range(10)]
+
+
+def test_alerts_name_current_files_with_the_same_text(spark, tables):
+    at = datetime(2026, 3, 20)
+    feed = [(1, "/r", "a.txt", "created", 1, at, at), (2, "/r", "b.txt", "created", 2, at, at),
+            (3, "/r", "old.txt", "created", 3, at, at)]
+    spark.createDataFrame(feed, EVENT).write.parquet(f"{tables}/file_events.parquet")
+    alerts = events.file_event_duplicate_alerts(spark, tables)
+    assert rows(alerts, "event_id", "rel_path", "other_path", "similarity") == [
+        (1, "a.txt", "b.txt", 1.0), (2, "b.txt", "a.txt", 1.0)]
