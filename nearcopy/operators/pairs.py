@@ -367,55 +367,3 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
         if isinstance(dt, cls):
             return at
     raise TypeError(f"unsupported column type for pair scans: {dt}")
-
-
-def scan_cross_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, signature: str,
-                     width: int, min_matches: int = 0, tile_rows: int | None = None) -> DataFrame:
-    """Every (left, right) pair with at least ``min_matches`` equal slots.
-
-    The two sides are blocked separately; a tile pairs one left block with one
-    right block, so work is ``|left| x |right|`` comparisons, bounded per task.
-    Returns ``left_key, right_key, matches``.
-    """
-    def blocked(df: DataFrame, key: str, side: int) -> DataFrame:
-        return df.select(F.col(key).alias("_key"), F.col(signature).alias("_sig")).withColumn("_side", F.lit(side))
-
-    tile_rows = tile_rows or TILE_ROWS
-    # each side is counted and then read again: store it once
-    left = cut_lineage(left.select(left_key, signature), "cross-scan-left")
-    right = cut_lineage(right.select(right_key, signature), "cross-scan-right")
-    lb = blocked(left, left_key, 0)
-    rb = blocked(right, right_key, 1)
-    # block counts of the two sides: two scalar counts, passed on as literals
-    bl = max(1, -(-left.count() // tile_rows))
-    br = max(1, -(-right.count() // tile_rows))
-    lt = lb.select(
-        "*", F.pmod(F.xxhash64("_key"), F.lit(bl)).cast("int").alias("_lo"),
-        F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("_hi"),
-    )
-    rt = rb.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))).alias("_lo"),
-        F.pmod(F.xxhash64("_key"), F.lit(br)).cast("int").alias("_hi"),
-    )
-    tiled = lt.unionByName(rt)
-    lt_type = left.schema[left_key].dataType
-    rt_type = right.schema[right_key].dataType
-    schema = T.StructType([
-        T.StructField(left_key, lt_type), T.StructField(right_key, rt_type), T.StructField("matches", T.LongType())
-    ])
-    out_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema])
-
-    def run(table: pa.Table) -> pa.Table:
-        side = table.column("_side").to_numpy()
-        ia, ib = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        sigs = _signature_matrix(table.column("_sig"), width)
-        m = matches_matrix(sigs[ia], sigs[ib])
-        i, j = np.nonzero(m >= min_matches)
-        keys = table.column("_key").combine_chunks()
-        return pa.table({
-            left_key: keys.take(pa.array(ia[i])).cast(out_schema.field(left_key).type),
-            right_key: keys.take(pa.array(ib[j])).cast(out_schema.field(right_key).type),
-            "matches": pa.array(m[i, j].astype(np.int64)),
-        }, schema=out_schema)
-
-    return _by_tile(tiled, []).groupBy("_lo", "_hi").applyInArrow(run, schema)

@@ -83,6 +83,24 @@ def _band_agreement(a: str, b: str, bounds) -> "F.Column":
     return F.array(*[F.slice(a, s + 1, e - s) == F.slice(b, s + 1, e - s) for s, e in bounds])
 
 
+def band_buckets(bounds) -> "F.Column":
+    """One hash per band of the column ``signature``."""
+    return F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
+
+
+def _verified(met: DataFrame, bounds, min_match: int) -> DataFrame:
+    """Rows of signatures ``_sa``, ``_sb`` that met in their first agreeing ``band``, with enough equal slots.
+
+    Adds ``matches`` and ``bands``, the number of agreeing bands.
+    """
+    return (
+        met.withColumn("_agree", _band_agreement("_sa", "_sb", bounds))
+        .withColumn("matches", slot_matches("_sa", "_sb"))
+        .filter((F.array_position("_agree", True) - 1 == F.col("band")) & (F.col("matches") >= min_match))
+        .withColumn("bands", F.size(F.filter("_agree", lambda x: x)).cast("int"))
+    )
+
+
 def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, min_match: int) -> DataFrame:
     """Verified pairs of distinct signatures that agree on at least one band.
 
@@ -91,8 +109,7 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
     verified with JVM array expressions. A pair is kept only by the bucket of its
     first agreeing band (exact slot equality), so every pair comes out once.
     """
-    band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
-    banded = reps.select(*group_cols, "_rep", F.posexplode(band_values).alias("band", "_bucket"))
+    banded = reps.select(*group_cols, "_rep", F.posexplode(band_buckets(bounds)).alias("band", "_bucket"))
     bucket = [*group_cols, "band", "_bucket"]
     sizes = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") >= 2)
     # stored once: both sides of the join read it
@@ -100,14 +117,8 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
     cand = pr.member_pairs(shared, "_rep", bucket, "_rep_a", "_rep_b")
     sa = reps.select(*group_cols, F.col("_rep").alias("_rep_a"), F.col("signature").alias("_sa"))
     sb = reps.select(*group_cols, F.col("_rep").alias("_rep_b"), F.col("signature").alias("_sb"))
-    return (
-        cand.join(sa, [*group_cols, "_rep_a"]).join(sb, [*group_cols, "_rep_b"])
-        .withColumn("_agree", _band_agreement("_sa", "_sb", bounds))
-        .withColumn("matches", slot_matches("_sa", "_sb"))
-        .filter((F.array_position("_agree", True) - 1 == F.col("band")) & (F.col("matches") >= min_match))
-        .select(*group_cols, "_rep_a", "_rep_b", "matches",
-                F.size(F.filter("_agree", lambda x: x)).cast("int").alias("bands"))
-    )
+    met = cand.join(sa, [*group_cols, "_rep_a"]).join(sb, [*group_cols, "_rep_b"])
+    return _verified(met, bounds, min_match).select(*group_cols, "_rep_a", "_rep_b", "matches", "bands")
 
 
 def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str, group_cols: list[str],
@@ -161,6 +172,29 @@ def near_duplicates(sigs: DataFrame, key: str = "doc_id", threshold: float = 0.8
     return with_similarity(out.drop("bands"), n)
 
 
+def near_pairs_between(left: DataFrame, right: DataFrame, left_key: str, right_key: str, threshold: float,
+                       n: int = NUM_HASHES) -> DataFrame:
+    """Pairs of a row of ``left`` and a row of ``right`` with similarity ``>= threshold`` (above 0, at most 1).
+
+    The same lossless bands as in ``near_duplicates``: only signatures that share
+    a band are compared. Repeated rows count once. Returns both keys, ``matches``
+    and ``similarity``.
+    """
+    m = min_matches(threshold, n)
+    if not 1 <= m <= n:
+        raise ValueError("threshold must be above 0 and at most 1")
+    bounds = band_bounds(n, n - m + 1)
+    left = cut_lineage(left.select(left_key, "signature").distinct(), "left-signatures")
+    right = cut_lineage(right.select(right_key, "signature").distinct(), "right-signatures")
+    banded = lambda df, key: df.select(key, F.posexplode(band_buckets(bounds)).alias("band", "_bucket"))
+    met = (
+        banded(left, left_key).join(banded(right, right_key), ["band", "_bucket"])
+        .join(left.withColumnRenamed("signature", "_sa"), left_key)
+        .join(right.withColumnRenamed("signature", "_sb"), right_key)
+    )
+    return with_similarity(_verified(met, bounds, m).select(left_key, right_key, "matches"), n)
+
+
 def band_candidates(sigs: DataFrame, key: str = "doc_id", n: int = NUM_HASHES, band_size: int = 5,
                     group_cols=None, key_a: str = "doc_a", key_b: str = "doc_b") -> DataFrame:
     """Pairs equal on all slots of at least one band of ``band_size`` slots.

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcopy.operators import documents as docs
-from nearcopy.operators import pairs as pr
-from nearcopy.params import NUM_HASHES, SHINGLE_SIZE, min_matches
+from nearcopy.operators import similarity as sim
+from nearcopy.params import NUM_HASHES, SHINGLE_SIZE
 from nearcopy.plans.documents import BUILD_SHINGLES_SQL, MINHASH_SIGNATURES_SQL
 from nearcopy.sources.tables import read_table
 
@@ -62,9 +62,7 @@ def benchmark_near_copies(spark: SparkSession, data_dir: str, threshold: float =
     """(item, document) pairs whose MinHash similarity reaches ``threshold``."""
     items = _signed(read_table(spark, data_dir, "benchmark"), "item_id")
     documents = _signed(read_table(spark, data_dir, "documents"), "doc_id")
-    m = min_matches(threshold, NUM_HASHES)
-    pairs = pr.scan_cross_pairs(items, documents, "item_id", "doc_id", "signature", NUM_HASHES, m)
-    return pairs.select("item_id", "doc_id", "matches", (F.col("matches") / F.lit(float(NUM_HASHES))).alias("similarity"))
+    return sim.near_pairs_between(items, documents, "item_id", "doc_id", threshold)
 
 
 def _shingles(df: DataFrame, key: str) -> DataFrame:

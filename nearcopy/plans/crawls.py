@@ -546,8 +546,7 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     # buckets once, and each pair is kept by its first agreeing band only
     nb = NUM_HASHES - m + 1
     bounds = sim.band_bounds(NUM_HASHES, nb)
-    band_values = F.array(*[F.xxhash64(F.slice("signature", s + 1, e - s)) for s, e in bounds])
-    banded = sig_ids.select("_sid", F.posexplode(band_values).alias("band", "_bucket"))
+    banded = sig_ids.select("_sid", F.posexplode(sim.band_buckets(bounds)).alias("band", "_bucket"))
     fresh_sids = fresh.select("root", "_sid").distinct().join(banded, "_sid")
     ref_sids = versions.select("root", F.col("_osid").alias("_sid")).distinct().join(banded, "_sid").withColumnRenamed(
         "_sid", "_osid"

@@ -113,11 +113,11 @@ def test_grouped_pairs_never_cross_groups(spark, small_tiles):
     assert got == want
 
 
-def test_cross_pairs(spark, small_tiles):
+def test_pairs_between_two_tables(spark):
     sigs = _signatures(docs=20, copies=3)
     left = spark.createDataFrame([(i, [int(x) for x in s]) for i, s in enumerate(sigs[:9])], "item_id long, signature array<int>")
     right = spark.createDataFrame([(i, [int(x) for x in s]) for i, s in enumerate(sigs[9:])], "doc_id long, signature array<int>")
-    got = {(r.item_id, r.doc_id): r.matches for r in pr.scan_cross_pairs(left, right, "item_id", "doc_id", "signature", N, 5).collect()}
+    got = {(r.item_id, r.doc_id): r.matches for r in sim.near_pairs_between(left, right, "item_id", "doc_id", 5 / N, N).collect()}
     want = {(i, j): int((sigs[i] == sigs[9 + j]).sum()) for i in range(9) for j in range(len(sigs) - 9)}
     assert got == {k: v for k, v in want.items() if v >= 5}
 
