@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee for good documents.
 
 Each rule rejects a document when a share such as symbols per character is above
-a cutoff. Cutoffs are read off labelled documents: for every stratum, rule and
-step of a fixed grid, the good documents that the cutoff would reject are
-counted, and the exact binomial probability of seeing so few is computed as if
-the true rate were the allowed one. A cutoff holds if that probability stays
-below the allowed error divided by the number of cutoffs tried (Bonferroni); the
-strictest one that holds is used, and where none does the rule rejects nothing.
+a cutoff. The cutoffs of all rules move together along one path that is fixed
+beforehand, from the loosest, which rejects nothing, to the strictest. For every
+stratum and step of the path, the labelled good documents that the rules would
+reject together are counted, and the exact binomial probability of seeing so few
+is computed as if the true rate were the allowed one. The path is followed until
+that probability first exceeds the allowed error. As the steps are tested in a
+fixed order (fixed-sequence testing), the error is divided among strata only.
 
 All work is done by DataFrame functions; each text is read once.
 """
@@ -24,9 +25,7 @@ from nearcopy.session import cut_lineage
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
-#: Shares that rules look at; each rejects high values.
-RULES = ("symbol_share", "shout_share", "duplicate_line_share", "repeat_share")
-#: Cutoffs are multiples of 1 / STEPS.
+#: Steps of the path of cutoffs.
 STEPS = 50
 
 
@@ -106,30 +105,38 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, top * F.aggregate(below, start, step, lambda s: s["sum"])).otherwise(1.0)
 
 
-def _shares() -> Column:
-    """Map of each rule in ``RULES`` to the share it looks at."""
+def fixed_rule_fails() -> Column:
+    """Fewer than 10 words, or more than a fifth of them repeated."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def strictest_pass() -> Column:
+    """The last step, from ``STEPS`` down to 0, at which no rule rejects the document.
+
+    At step s capitals, repeated lines and repeated words may have a share of
+    s / STEPS each, and symbols, which are rarer in any text, the square of it.
+    """
     per = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    values = (per("n_symbols", "word_chars"), per("n_capitals", "word_chars"), per("n_dup_lines", "n_lines"),
-              per("n_repeat_words", "n_words"))
-    return F.array(*(F.struct(F.lit(r).alias("rule"), v.alias("share")) for r, v in zip(RULES, values)))
+    highest = F.greatest(F.sqrt(per("n_symbols", "word_chars")), per("n_capitals", "word_chars"),
+                         per("n_dup_lines", "n_lines"), per("n_repeat_words", "n_words"))
+    return F.least(F.ceil(highest * STEPS), F.lit(STEPS))
 
 
 def safe_cutoffs(good: DataFrame, false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``stratum, rule, cutoff``: the strictest cutoffs that hold for good documents.
+    """``stratum, cutoff``: the strictest step that holds for good documents, where one does.
 
     ``good`` has a row for each labelled good document, with its ``stratum`` and
-    ``shares``. With probability 1 - ``error`` no stratum loses more than
-    ``false_rejection`` of its good documents to all rules together.
+    the ``step`` down to which it passes. With probability 1 - ``error`` no
+    stratum loses more than ``false_rejection`` of its good documents to all
+    rules together. With four strata this takes about 220 good labels in each.
     """
-    counts = good.select("stratum", F.inline("shares")).groupBy(
-        "stratum", "rule", F.least(F.ceil(F.col("share") * STEPS), F.lit(STEPS)).alias("bin")).count()
-    counts = cut_lineage(counts, "rule-counts")
-    tried = counts.select("stratum", "rule").distinct().count() * STEPS
-    cells = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1)))).groupBy("stratum", "rule", "step").agg(
-        F.sum("count").alias("n"), F.sum(F.when(F.col("bin") > F.col("step"), F.col("count")).otherwise(0)).alias("lost"))
-    chance = binomial_at_most(F.col("lost"), F.col("n"), false_rejection / len(RULES))
-    return cells.filter(chance <= error / max(tried, 1)).groupBy("stratum", "rule").agg(
-        (F.min("step") / STEPS).alias("cutoff"))
+    counts = cut_lineage(good.groupBy("stratum", "step").count(), "rule-counts")
+    strata = counts.select("stratum").distinct().count()
+    cells = counts.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(STEPS)))).groupBy("stratum", "cutoff").agg(
+        F.sum("count").alias("n"), F.sum(F.when(F.col("step") > F.col("cutoff"), F.col("count")).otherwise(0)).alias("lost"))
+    chance = binomial_at_most(F.col("lost"), F.col("n"), false_rejection)
+    # stricter steps never lose fewer, so the strictest that holds is the last before the first failure
+    return cells.filter(chance <= error / max(strata, 1)).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -139,19 +146,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     A document fails at once with fewer than 10 words or more than a fifth of
     its words repeated. Others are kept unless a rule rejects them in their
-    stratum. A document is good when all its labels say 1. A null stratum is one
-    of its own. Without labels only the fixed rule applies.
+    stratum; only these count as lost when cutoffs are tested. A document is good
+    when all its labels say 1. A null stratum is one of its own. In strata with
+    too few good labels for any cutoff only the fixed rule applies.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), F.col(text_col).alias("text"))
     measured = cut_lineage(text_measures(rows, "text", ("id", "stratum")).select("kept.*", "*").drop("kept"), "text-measures")
-    measured = measured.withColumn("shares", _shares())
+    measured = measured.withColumn("failed", fixed_rule_fails()).withColumn("step", strictest_pass())
     good = labels.groupBy(F.col(id_col).alias("id")).agg(F.min(F.coalesce(F.col(quality_col), F.lit(0))).alias("q"))
-    cutoffs = safe_cutoffs(measured.join(good.filter("q = 1"), "id", "left_semi"), false_rejection, error)
-    by_stratum = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    judged = measured.join(by_stratum, F.col("stratum").eqNullSafe(F.col("of")), "left")
-    rejected = F.exists("shares", lambda s: F.coalesce(s["share"] > F.col("cutoffs")[s["rule"]], F.lit(False)))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    reached = measured.withColumn("step", F.when(F.col("failed"), 0).otherwise(F.col("step")))
+    cutoffs = safe_cutoffs(reached.join(good.filter("q = 1"), "id", "left_semi"), false_rejection, error)
+    judged = measured.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
+    rejected = F.coalesce(F.col("step") > F.col("cutoff"), F.lit(False))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))
+        F.col("failed").alias("base_failed"), (~F.col("failed") & ~rejected).alias("kept"))

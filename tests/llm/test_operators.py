@@ -230,3 +230,19 @@ def test_quality_measures_and_bound(spark):
         exact = sum(math.exp(math.lgamma(r["n"] + 1) - math.lgamma(i + 1) - math.lgamma(r["n"] - i + 1) + i * math.log(0.005)
                              + (r["n"] - i) * math.log(0.995)) for i in range(r["k"] + 1))
         assert r["p"] == pytest.approx(exact, rel=1e-6)
+
+
+def test_quality_rules_reject_in_strata_with_few_hundred_labels(spark):
+    # texts made up for the test: plain ones are good, those full of symbols, capitals or repeated lines are not
+    plain = lambda i: " ".join(f"word{i}x{n}" for n in range(12))
+    bad = [" ".join(f"a{n}#%" for n in range(12)), plain(0).upper(), "\n".join(f"again\nl{n} m{n}" for n in range(6))]
+    rows = [(1000 * s + i, plain(i), lang) for s, (lang, n) in enumerate((("en", 300), ("de", 300), (None, 300), ("is", 20))) for i in range(n)]
+    extra = [(9000 + 10 * s + i, text, lang) for s, lang in enumerate(("en", "de", None, "is")) for i, text in enumerate(bad)]
+    docs = spark.createDataFrame(rows + extra, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int")
+    got = {r["doc_id"]: r for r in quality_rules.judge_quality(docs, labels).collect()}
+    assert all(got[r[0]]["kept"] for r in rows) and not any(got[r[0]]["base_failed"] for r in extra)
+    assert {r[2] for r in extra if got[r[0]]["kept"]} == {"is"}
+    # 7 of 300 good documents above a cutoff are too many for it
+    odd = docs.withColumn("text", F.when(F.col("doc_id") < 7, F.upper("text")).otherwise(F.col("text")))
+    assert all(r["kept"] for r in quality_rules.judge_quality(odd, labels).filter("doc_id < 7").collect())
