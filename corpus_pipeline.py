@@ -31,13 +31,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put documents in the order of the source mixture."""
-    return mixing.mixture_order(docs)
+    """Put documents in the order of the source mixture, which ``mixture_position`` keeps when rows are stored and read."""
+    return mixing.mixture_order(docs, position_col="mixture_position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return sentence_pieces.encode_documents(docs, keep=("doc_id", "source"))
+    """Token ids of every document, and its position in the source mixture to sort by."""
+    return sentence_pieces.encode_documents(docs, keep=("doc_id", "source", "mixture_position"))
 
 
 STAGES = [

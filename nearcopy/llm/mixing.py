@@ -108,6 +108,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, id_col: str = "doc
     )
 
 
-def mixture_order(docs: DataFrame, **options) -> DataFrame:
-    """The columns of ``docs``, with rows in the order of the mixture."""
-    return mix_sources(docs, **options).orderBy("slot", "place").select("row.*")
+def mixture_order(docs: DataFrame, position_col: str | None = None, block_docs: int = BLOCK_DOCS, **options) -> DataFrame:
+    """The columns of ``docs``, with rows in the order of the mixture.
+
+    Stored tables are read back in any order of their files; a column named
+    ``position_col`` holds a number to sort by that gives the mixture again.
+    """
+    mixed = mix_sources(docs, block_docs=block_docs, **options).orderBy("slot", "place")
+    position = [] if position_col is None else [(F.col("slot") * block_docs + F.col("place")).alias(position_col)]
+    return mixed.select("row.*", *position)
