@@ -120,16 +120,29 @@ def test_secrets(spark):
 
 
 def test_mixture_stays_within_one_block(spark):
-    units = mixing.share_units({"a": 5, "b": 3, None: 0.1}, 97)
-    slots = mixing.earliest_deadline_slots(units)
-    assert sum(units.values()) == 97 and sorted(x for s in slots.values() for x in s) == list(range(97))
-    for source, own in slots.items():
-        for t in range(98):
-            assert abs(sum(x < t for x in own) - t * units[source] / 97) < 1
+    # a third and 19 equal others, over many thousand slots; uneven weights; more than a thousand sources
+    for weights, n in (([9.5] + [1] * 19, 60000), ([5, 3, 0.1, 1e-4, 2**0.5], 40000), ([1 + i % 7 for i in range(1500)], 6000)):
+        total, seen = sum(weights), [0] * len(weights)
+        for t, (source, slot) in enumerate(mixing.block_slots(weights, [n] * len(weights))):
+            assert slot == t
+            seen[source] += 1
+            if t % 97 == 0 or t > n - 50:
+                assert all(abs(x - (t + 1) * w / total) < 1 + 1e-9 for x, w in zip(seen, weights))
+            if t == n - 1:
+                break
+    # a source that is used up leaves the others within one block of their shares
+    own = [slot for source, slot in mixing.block_slots([1, 3], [500, 2]) if source == 0]
+    assert len(own) == 500 and all(abs(k + 1 - (slot + 1) / 4) <= 1 for k, slot in enumerate(own))
     docs = frame(spark, [(i, "t") for i in range(300)], "big").union(frame(spark, [(i, "t") for i in range(40)] + [(1, "t")], None))
     got = mixing.mix_sources(docs, block_docs=4).select("row.source", "slot", "place").collect()
     assert len(got) == 341 and len({(r["slot"], r["place"]) for r in got}) == 341
     assert mixing.mixture_order(docs).columns == docs.columns and mixing.mix_sources(docs.limit(0)).count() == 0
+    wide = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 1200, 0).otherwise(F.col("id")).alias("source"))
+    got = mixing.mix_sources(wide, block_docs=2).select("row.source", "block", "slot", "place").collect()
+    assert len(got) == 9000 and len({(r["slot"], r["place"]) for r in got}) == 9000
+    sizes = Counter(r["source"] for r in got)
+    slots = list(mixing.block_slots([sizes[s]**0.5 for s in sorted(sizes)], [-(-sizes[s] // 2) for s in sorted(sizes)]))
+    assert sorted({r["slot"] for r in got if r["source"] == 0})[:50] == [slot for s, slot in slots if s == 0][:50]
 
 
 TEXTS = ["", " ", "a", "  two  spaces ", "é€😀\U0010ffff", "mark ▁ in text", "\0\1", "and the band ended", "x" * 3000, "中文 字"]
