@@ -143,3 +143,18 @@ def test_alerts_name_current_files_with_the_same_text(spark, tables):
     alerts = events.file_event_duplicate_alerts(spark, tables)
     assert rows(alerts, "event_id", "rel_path", "other_path", "similarity") == [
         (1, "a.txt", "b.txt", 1.0), (2, "b.txt", "a.txt", 1.0)]
+
+
+def test_alerts_cover_versions_that_were_replaced_later(spark, tables, scratch):
+    hour = lambda h: datetime(2026, 3, 20) + timedelta(hours=h)
+    happened = [("a.txt", "created", 1), ("b.txt", "created", 2), ("a.txt", "modified", 3), ("c.txt", "created", 5),
+                ("a.txt", "deleted", None), ("d.txt", "created", 5), ("b.txt", "deleted", None), ("e.txt", "created", 1)]
+    feed = [(n, "/r", path, action, entry, hour(n), hour(n)) for n, (path, action, entry) in enumerate(happened, 1)]
+    files = spark.read.parquet(f"{tables}/text_files.parquet")
+    # all at once, and in three parts that arrive out of order
+    for name, parts in (("whole", [feed]), ("parts", [[feed[7], feed[3]], [feed[1], feed[5]], [feed[0], feed[2], feed[4], feed[6]]])):
+        for part in parts:
+            spark.createDataFrame(part, EVENT).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        alerts = events.alert_on_changes(spark, f"{scratch}/{name}", files, f"{scratch}/{name}-alerts", files_per_batch=1)
+        assert rows(alerts, "event_id", "rel_path", "other_path") == [
+            (2, "b.txt", "a.txt"), (4, "c.txt", "a.txt"), (6, "d.txt", "c.txt")]
