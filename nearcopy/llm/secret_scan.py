@@ -4,8 +4,9 @@ Three patterns find the plain cases: values assigned to a name such as
 ``password``, access keys, and long hexadecimal strings. Other long tokens of
 mixed letters and digits are only candidates. Over the whole corpus each
 candidate value is counted by distinct repositories and owners: one that many
-owners share is a copied example, one that stays with a single owner looks like
-a live credential and is reported as well, as kind ``owned``.
+owners share, or that one owner has copied far and wide, is an example; one that
+stays in few places looks like a live credential and is reported as well, as
+kind ``owned``.
 
 All work is done by DataFrame functions.
 """
@@ -61,12 +62,14 @@ def joined(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
-                 example_owners: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                 example_owners: int = 3, example_repositories: int = 100,
+                 keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per row of ``docs``: ``kept``, a struct of the ``keep`` columns, with its spans.
 
     ``base`` holds the spans of the three patterns, ``owned`` the further tokens
     that look live, ``live`` all spans whose value fewer than ``example_owners``
-    owners have; ``n_examples`` counts the copied ones. A null text is empty. A
+    owners and ``example_repositories`` repositories have; ``n_examples`` counts
+    the copied ones. A null text is empty. A
     null owner or repository counts as one of its own. Repeated rows are scanned
     each, and count once for their repository.
     """
@@ -87,7 +90,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     judged = spans.join(owners, "value").groupBy("number").agg(
         F.collect_list(F.when(live, F.col("span"))).alias("live"), F.sum((~live).cast("long")).alias("n_examples"))
     none = F.array().cast(SPANS)

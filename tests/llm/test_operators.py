@@ -119,6 +119,14 @@ def test_secrets(spark):
     assert masked[5] == "call [secret] now" and masked[10] == f"sample {copied}" and masked[3] is None
 
 
+def test_token_copied_widely_by_one_owner_is_an_example(spark):
+    # tokens made up for the test
+    sample, reused = "Tq5" + "mN8pR2" * 4, "Wx4" + "cV7bL1" * 4
+    docs = frame(spark, [(n, f"see {sample}") for n in range(100)] + [(100 + n, f"see {reused}") for n in range(5)])
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_live_secrets(docs).collect()}
+    assert masked[0] == f"see {sample}" and masked[100] == "see [secret]"
+
+
 def test_mixture_stays_within_one_block(spark):
     # a third and 19 equal others, over many thousand slots; uneven weights; more than a thousand sources
     for weights, n in (([9.5] + [1] * 19, 60000), ([5, 3, 0.1, 1e-4, 2**0.5], 40000), ([1 + i % 7 for i in range(1500)], 6000)):
