@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from nearcopy.session import cut_lineage
 
-#: Segments that are looked at one by one; what follows them counts as one more.
-DEPTH = 4
 #: Different values from which on a place in a path is a wildcard, and the pages per value that speak against it.
 MANY_VALUES, PAGES_PER_VALUE = 20, 10
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -60,10 +58,10 @@ def path_templates(pages: DataFrame) -> DataFrame:
     ``host, path, template``; paths are first counted per host, so pages that
     share a path cost one row.
     """
-    pieces = F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH + 1)
+    pieces = F.split(F.regexp_replace("path", "^/", ""), "/")
     digits = F.transform(pieces, lambda s: F.when(s.rlike("[0-9]"), F.regexp_replace(s, "[0-9]+", "{n}")).otherwise(s))
     level = cut_lineage(pages.withColumn("segments", digits).withColumn("template", F.lit("")), "paths")
-    for depth in range(DEPTH + 1):
+    for depth in range(level.agg(F.max(F.size("segments"))).first()[0] or 0):
         here = level.withColumn("segment", F.get("segments", F.lit(depth)))
         branches = here.filter("segment is not null").groupBy("host", "template", "segment").agg(
             *(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))

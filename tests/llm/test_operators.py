@@ -192,6 +192,15 @@ def test_url_rules(spark):
     assert {v[3] for v in got.values()} == {"allow", "block"} and url_filter.judge_urls(df.limit(0), rules).count() == 0
 
 
+def test_url_templates_follow_deep_paths(spark):
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    rules = {"x.com/a/b/c/d/ads/k": "block", "x.com/a/b/c/d/news/k": "allow"}
+    urls = [f"http://x.com/a/b/c/d/{part}/{start}{name}" for part in ("ads", "news") for start in "kq" for name in names]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(df, rules).collect()
+    assert len(got) == len(urls) and all(r["verdict"] == ("block" if "/ads/" in r["path"] else "allow") for r in got)
+
+
 def test_near_duplicate_groups_equal_full_comparison(spark):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(400)]
