@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearcopy.llm import (embeddings, mixing, near_dedup, quality_rules, secret_scan, sentence_pieces, token_counts,
-                          toxicity, url_filter, warc)
+from nearcopy.llm import (alignment, embeddings, mixing, near_dedup, nearest, quality_rules, secret_scan,
+                          sentence_pieces, token_counts, toxicity, url_filter, warc)
 from nearcopy.session import scratch_path
 
 URL_RULES = {
@@ -73,3 +74,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    return alignment.align_documents(_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
