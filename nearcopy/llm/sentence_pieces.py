@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from nearcopy.llm.batches import text_slices
-from nearcopy.llm.pieces import BASE, OUTSIDE, WORD, PieceTable, code_points, load_pieces
+from nearcopy.llm.pieces import BASE, LONG, OUTSIDE, WORD, PieceTable, code_points, load_pieces, segment_long
 
 CELLS = 1 << 18
 #: Words whose pieces a worker remembers.
@@ -79,9 +79,12 @@ def encode_words(words: list[str], table: PieceTable) -> tuple[np.ndarray, np.nd
     while lo < len(order):
         size = sizes[order[lo]]
         same = np.searchsorted(sizes[order], size, side="right")
-        hi = min(same, lo + max(1, CELLS // size))
+        hi = len(order) if size > LONG else min(same, lo + max(1, CELLS // size))
         rows = order[lo:hi]
-        ids, counts[rows] = _viterbi(codes[begins[rows] + np.arange(size)[:, None]], table)
+        if size > LONG:
+            ids, counts[rows] = segment_long([words[i] for i in rows], table)
+        else:
+            ids, counts[rows] = _viterbi(codes[begins[rows] + np.arange(size)[:, None]], table)
         parts.append(ids)
         lo = hi
     ids = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)

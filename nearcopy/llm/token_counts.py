@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from nearcopy.llm.batches import text_slices
-from nearcopy.llm.pieces import BASE, WORD, PieceTable, code_points, load_pieces, utf8_sizes
+from nearcopy.llm.pieces import BASE, LONG, WORD, PieceTable, code_points, load_pieces, segment_long, utf8_sizes
 
 CELLS = 1 << 20
 SHORT = 32
@@ -65,22 +65,20 @@ def _trie_counts(codes: np.ndarray, sizes: np.ndarray, table: PieceTable) -> np.
 def count_pieces(words: list[str], table: PieceTable) -> dict[str, int]:
     """Number of pieces of each distinct word."""
     counted: dict[str, int] = {}
-    # long words apart, so that few of them do not widen the rows of all
-    for group in (sorted(w for w in words if len(w) <= SHORT), sorted((w for w in words if len(w) > SHORT), key=len)):
-        lo = 0
-        while lo < len(group):
-            hi = lo + 1
-            if len(group[lo]) <= SHORT:
-                hi = lo + CELLS // SHORT
-            else:
-                while hi < len(group) and (hi - lo + 1) * len(group[hi]) <= CELLS:
-                    hi += 1
-            part = sorted(group[lo:hi])
+    # longer words apart, so that few of them do not widen the rows of all
+    for above, width in ((0, SHORT), (SHORT, LONG)):
+        group = sorted(w for w in words if above < len(w) <= width)
+        for lo in range(0, len(group), CELLS // width):
+            part = group[lo:lo + CELLS // width]
             sizes = np.fromiter(map(len, part), np.int64, len(part))
             codes = np.zeros((len(part), sizes.max()), dtype=np.uint64)
             codes[np.arange(codes.shape[1]) < sizes[:, None]] = code_points(part)
             counted.update(zip(part, _trie_counts(codes, sizes, table).tolist()))
-            lo = hi
+    # very long words share no prefix worth keeping
+    if long := [w for w in words if len(w) > LONG]:
+        ids, counts = segment_long(long, table)
+        pieces = np.where(ids < 0, utf8_sizes((-1 - ids).astype(np.uint64)), 1)
+        counted.update(zip(long, np.diff(np.concatenate([[0], np.cumsum(pieces)])[np.cumsum([0, *counts])]).tolist()))
     return counted
 
 

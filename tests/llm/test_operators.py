@@ -175,7 +175,7 @@ def test_pieces_round_trip_and_best_segmentation(spark):
     assert [decoded[i] for i in range(len(TEXTS))] == TEXTS
     for i in (2, 3, 7, 8):
         total = sum(score[table.texts[t].decode()] for t in rows[i]["token_ids"])
-        assert total == best_score(" " + TEXTS[i], score, min(score.values()) - UNKNOWN_PENALTY)
+        assert total == pytest.approx(best_score(" " + TEXTS[i], score, min(score.values()) - UNKNOWN_PENALTY))
     counts = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs).collect()}
     assert counts == {i: len(r["token_ids"]) for i, r in rows.items()}
 
