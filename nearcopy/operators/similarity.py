@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcopy.operators import pairs as pr
+from nearcopy.operators.rarest import rarest_elements, signature_slots
 from nearcopy.params import NUM_HASHES, min_matches
 from nearcopy.session import cut_lineage
 
@@ -121,6 +122,35 @@ def _banded_rep_pairs(reps: DataFrame, group_cols: list[str], n: int, bounds, mi
     return _verified(met, bounds, min_match).select(*group_cols, "_rep_a", "_rep_b", "matches", "bands")
 
 
+def _rare_slot_rep_pairs(reps: DataFrame, group_cols: list[str], min_match: int) -> DataFrame:
+    """Verified pairs of distinct signatures with at least ``min_match`` (1 or more) equal slots.
+
+    For low thresholds: signatures meet by their rarest slot values only.
+    """
+    reps = reps.select(*group_cols, "_rep", "signature")
+    slots, element = signature_slots(reps, [*group_cols, "_rep"]), [*group_cols, "_slot", "_value"]
+    shared = slots.groupBy(*element).agg(F.count(F.lit(1)).alias("_size")).filter("_size >= 2")
+    index = rarest_elements(slots.join(shared, element), [*group_cols, "_rep"], ["_slot", "_value"], "_size", F.lit(min_match))
+    index = cut_lineage(index, "rare-slots")  # stored once: both sides of the join read it
+    met = pr.member_pairs(index, "_rep", element, "_rep_a", "_rep_b").select(*group_cols, "_rep_a", "_rep_b").distinct()
+    for side in ("a", "b"):
+        met = met.join(reps.withColumnsRenamed({"_rep": f"_rep_{side}", "signature": f"_s{side}"}), [*group_cols, f"_rep_{side}"])
+    return (
+        met.withColumn("matches", slot_matches("_sa", "_sb")).filter(F.col("matches") >= min_match)
+        .select(*group_cols, "_rep_a", "_rep_b", "matches")
+    )
+
+
+def _rep_pairs(reps: DataFrame, group_cols: list[str], n: int, min_match: int) -> DataFrame:
+    """Pairs of distinct signatures with at least ``min_match`` equal slots: ``_rep_a, _rep_b, matches``."""
+    if min_match == 0:
+        return pr.scan_pairs(reps, "_rep", "signature", n, group_cols=group_cols or None, key_a="_rep_a", key_b="_rep_b")
+    bands = n - min_match + 1
+    if _bands_select(n, bands):
+        return _banded_rep_pairs(reps, group_cols, n, band_bounds(n, bands), min_match).drop("bands")
+    return _rare_slot_rep_pairs(reps, group_cols, min_match)
+
+
 def _expand(rep_pairs: DataFrame, members: DataFrame, reps: DataFrame, key: str, group_cols: list[str],
             n: int, key_a: str, key_b: str, bands_total: int | None) -> DataFrame:
     """Turn pairs of representatives into pairs of member keys, plus copy pairs."""
@@ -154,21 +184,21 @@ def near_duplicates(sigs: DataFrame, key: str = "doc_id", threshold: float = 0.8
     Lossless banding: a pair with at least ``m`` equal slots differs in at most
     ``n - m``, so among ``n - m + 1`` disjoint bands one is identical. Only
     members of shared band buckets are compared, exactly, and each qualifying
-    pair is emitted once by its first agreeing band. Identical signatures are
-    collapsed first and expanded at the end. The result equals
-    ``all_pair_scores`` filtered by score, which is what low thresholds use.
+    pair is emitted once by its first agreeing band. Low thresholds leave bands
+    too narrow to select anything; there, signatures meet by their rarest slot
+    values (``operators.rarest``). Identical signatures are collapsed first and
+    expanded at the end. The result equals ``all_pair_scores`` filtered by score;
+    only a threshold of 0 lists all pairs.
     """
     group_cols = list(group_cols or [])
     m = min_matches(threshold, n)
     if m > n:
         return all_pair_scores(sigs, key, n, group_cols, key_a, key_b).filter(F.lit(False))
-    nbands = n - m + 1
-    if not _bands_select(n, nbands):
-        return all_pair_scores(sigs, key, n, group_cols, key_a, key_b, min_match=m)
-    bounds = band_bounds(n, nbands)
+    if m == 0:
+        return all_pair_scores(sigs, key, n, group_cols, key_a, key_b)
     reps, members = collapse_identical(sigs.select(*group_cols, key, "signature"), key, group_cols)
-    rep_pairs = _banded_rep_pairs(reps, group_cols, n, bounds, m)
-    out = _expand(rep_pairs, members, reps, key, group_cols, n, key_a, key_b, nbands)
+    rep_pairs = _rep_pairs(reps, group_cols, n, m).withColumn("bands", F.lit(None).cast("int"))
+    out = _expand(rep_pairs, members, reps, key, group_cols, n, key_a, key_b, None)
     return with_similarity(out.drop("bands"), n)
 
 
@@ -183,16 +213,35 @@ def near_pairs_between(left: DataFrame, right: DataFrame, left_key: str, right_k
     m = min_matches(threshold, n)
     if not 1 <= m <= n:
         raise ValueError("threshold must be above 0 and at most 1")
-    bounds = band_bounds(n, n - m + 1)
     left = cut_lineage(left.select(left_key, "signature").distinct(), "left-signatures")
     right = cut_lineage(right.select(right_key, "signature").distinct(), "right-signatures")
-    banded = lambda df, key: df.select(key, F.posexplode(band_buckets(bounds)).alias("band", "_bucket"))
+    if _bands_select(n, n - m + 1):
+        bounds = band_bounds(n, n - m + 1)
+        banded = lambda df, key: df.select(key, F.posexplode(band_buckets(bounds)).alias("band", "_bucket"))
+        met = banded(left, left_key).join(banded(right, right_key), ["band", "_bucket"])
+    else:
+        met = _rare_slots_met(left, right, left_key, right_key, m)
     met = (
-        banded(left, left_key).join(banded(right, right_key), ["band", "_bucket"])
-        .join(left.withColumnRenamed("signature", "_sa"), left_key)
+        met.join(left.withColumnRenamed("signature", "_sa"), left_key)
         .join(right.withColumnRenamed("signature", "_sb"), right_key)
     )
-    return with_similarity(_verified(met, bounds, m).select(left_key, right_key, "matches"), n)
+    if "band" in met.columns:
+        return with_similarity(_verified(met, bounds, m).select(left_key, right_key, "matches"), n)
+    met = met.withColumn("matches", slot_matches("_sa", "_sb")).filter(F.col("matches") >= m)
+    return with_similarity(met.select(left_key, right_key, "matches").distinct(), n)
+
+
+def _rare_slots_met(left: DataFrame, right: DataFrame, left_key: str, right_key: str, min_match: int) -> DataFrame:
+    """Keys of ``left`` and ``right`` that share one of the rarest slot values of both."""
+    element = ["_slot", "_value"]
+    slots = [signature_slots(side.select(F.xxhash64(key, "signature").alias("_row"), key, "signature"), ["_row", key])
+             for side, key in ((left, left_key), (right, right_key))]
+    counts = [side.groupBy(*element).agg(F.count(F.lit(1)).alias(f"_n{i}")) for i, side in enumerate(slots)]
+    shared = cut_lineage(counts[0].join(counts[1], element).select(*element, (F.col("_n0") + F.col("_n1")).alias("_size")),
+                         "shared-slots")
+    index = [rarest_elements(side.join(shared, element), ["_row", key], element, "_size", F.lit(min_match)).drop("_row", "_size")
+             for side, key in zip(slots, (left_key, right_key))]
+    return index[0].join(index[1], element).select(left_key, right_key).distinct()
 
 
 def band_candidates(sigs: DataFrame, key: str = "doc_id", n: int = NUM_HASHES, band_size: int = 5,
@@ -252,11 +301,6 @@ def near_duplicate_graph(sigs: DataFrame, key: str = "doc_id", threshold: float
     group_cols = list(group_cols or [])
     m = min_matches(threshold, n)
     reps, members = collapse_identical(sigs.select(*group_cols, key, "signature"), key, group_cols)
-    nbands = n - m + 1
-    if not _bands_select(n, nbands):
-        edges = pr.scan_pairs(reps, "_rep", "signature", n, group_cols=group_cols or None, min_matches=m,
-                              key_a="_rep_a", key_b="_rep_b")
-    else:
-        edges = _banded_rep_pairs(reps, group_cols, n, band_bounds(n, nbands), m).drop("bands")
+    edges = _rep_pairs(reps, group_cols, n, m)
     counted = members.join(reps.select(*group_cols, "_rep", "_copies"), [*group_cols, "_rep"])
     return counted, edges

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nearcopy.operators import documents as docs
 from nearcopy.operators import similarity as sim
 from nearcopy.operators.components import connected_components
+from nearcopy.operators.containment import best_containers
 from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE
 from nearcopy.session import scratch_path
 from nearcopy.sources import crawl
@@ -174,7 +175,7 @@ def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current corpus: all crawls merged, later readable versions winning."""
-    return crawl.merge_corpora(load_texts(spark, data_dir), _scans(spark, data_dir))
+    return crawl.merge_corpora(_files(spark, data_dir), _scans(spark, data_dir))
 
 
 def _signed(df: DataFrame, k: int = SHINGLE_SIZE, n: int = NUM_HASHES) -> DataFrame:
@@ -229,6 +230,20 @@ def global_near_duplicates(spark: SparkSession, data_dir: str, threshold: float
     return sim.near_duplicates(sigs, "entry_id", threshold, NUM_HASHES, None, "entry_a", "entry_b")
 
 
+def contained_files(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
+    """Current files of which a larger file holds at least ``share`` of the shingles, with the one that holds most.
+
+    Finds drafts, excerpts and notes merged into larger files, which a score over
+    both files' shingles misses. Files without shingles are left out.
+    """
+    canon = docs.canonicalize(docs.spread(merge_corpora(spark, data_dir).select("entry_id", "text"), "entry_id"), "text")
+    shingled = docs.with_shingles(canon.drop("text"), SHINGLE_SIZE)
+    sets = shingled.select("entry_id", F.transform("shingles", lambda s: F.xxhash64(s)).alias("elements"))
+    return best_containers(sets, "entry_id", "elements", share).select(
+        "entry_id", F.col("container").alias("container_id"), F.col("size").alias("shingles"), "shared",
+        (F.col("shared") / F.col("size")).alias("containment"))
+
+
 def root_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A similarity sentence for every pair of current files within each root."""
     sigs = _current_signed(spark, data_dir).select("root", "rel_path", "signature")

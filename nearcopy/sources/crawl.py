@@ -67,20 +67,31 @@ def selected_entries(text_files: DataFrame) -> DataFrame:
     ).withColumn("loads", F.col("text").isNotNull())
 
 
-def load_texts(text_files: DataFrame) -> DataFrame:
-    """One row per (crawl, key) whose kept listing loads.
+def kept_entries(text_files: DataFrame) -> DataFrame:
+    """``scan_id, root, rel_path, entry_id`` per (crawl, key) whose kept listing loads.
 
-    Columns ``scan_id, root, rel_path, entry_id, text``. The same-key rule is a
-    grouped ``max`` over ``(listed_at, entry_id)``, which Spark pre-aggregates
-    before the shuffle.
+    The same-key rule is a grouped ``max`` over ``(listed_at, entry_id)``, which
+    Spark pre-aggregates before the shuffle. Texts take no part in it.
     """
-    sel = selected_entries(text_files)
-    kept = sel.groupBy("scan_id", "root", "rel_path").agg(
-        F.max(F.struct("listed_at", "entry_id", "loads", "text")).alias("_k")
-    )
-    return kept.filter(F.col("_k.loads")).select(
-        "scan_id", "root", "rel_path", F.col("_k.entry_id").alias("entry_id"), F.col("_k.text").alias("text")
+    kept = selected_entries(text_files).groupBy("scan_id", "root", "rel_path").agg(
+        F.max(F.struct("listed_at", "entry_id", "loads")).alias("_k")
     )
+    return kept.filter("_k.loads").select("scan_id", "root", "rel_path", F.col("_k.entry_id").alias("entry_id"))
+
+
+def with_texts(entries: DataFrame, text_files: DataFrame) -> DataFrame:
+    """Fetch the ``text`` of entries that are known to load.
+
+    The entries, not the texts, are kept in memory for the join, so texts are
+    moved once and never sorted.
+    """
+    texts = text_files.filter(is_selected()).select("entry_id", decoded_text("content").alias("text"))
+    return texts.join(entries.hint("shuffle_hash"), "entry_id").select(*entries.columns, "text")
+
+
+def load_texts(text_files: DataFrame) -> DataFrame:
+    """One row per (crawl, key) whose kept listing loads: ``scan_id, root, rel_path, entry_id, text``."""
+    return with_texts(kept_entries(text_files), text_files)
 
 
 def load_errors(text_files: DataFrame) -> DataFrame:
@@ -92,20 +103,17 @@ def load_errors(text_files: DataFrame) -> DataFrame:
     )
 
 
-def merge_corpora(loaded: DataFrame, scans: DataFrame) -> DataFrame:
-    """Current corpus: per key, the version from the latest crawl that loaded it.
+def current_entries(text_files: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per key, the entry from the latest crawl that loaded it: ``root, rel_path, scan_id, entry_id``.
 
     Crawls are ordered by ``started_at`` then ``scan_id``, whatever their status;
-    failed reads never replace a version because ``loaded`` holds only rows
-    that loaded. Columns ``root, rel_path, scan_id, entry_id, text``.
+    failed reads never replace a version because only entries that loaded count.
     """
-    timed = loaded.join(scans.select("scan_id", "started_at"), "scan_id")
-    best = timed.groupBy("root", "rel_path").agg(
-        F.max(F.struct("started_at", "scan_id", "entry_id", "text")).alias("_v")
-    )
-    return best.select(
-        "root", "rel_path",
-        F.col("_v.scan_id").alias("scan_id"),
-        F.col("_v.entry_id").alias("entry_id"),
-        F.col("_v.text").alias("text"),
-    )
+    timed = kept_entries(text_files).join(scans.select("scan_id", "started_at"), "scan_id")
+    best = timed.groupBy("root", "rel_path").agg(F.max(F.struct("started_at", "scan_id", "entry_id")).alias("_v"))
+    return best.select("root", "rel_path", F.col("_v.scan_id").alias("scan_id"), F.col("_v.entry_id").alias("entry_id"))
+
+
+def merge_corpora(text_files: DataFrame, scans: DataFrame) -> DataFrame:
+    """Current corpus over all crawls in ``text_files``: ``root, rel_path, scan_id, entry_id, text``."""
+    return with_texts(current_entries(text_files, scans), text_files)
