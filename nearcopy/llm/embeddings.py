@@ -92,12 +92,14 @@ def _tile(threshold: float):
                 linked[np.ix_(~low, low)] = across.T
         rows = np.flatnonzero(linked.any(axis=1))
         linked = linked[np.ix_(rows, rows)]
-        rep = table["rep"].to_numpy()[rows]
+        rep, version = table["rep"].to_numpy()[rows], table["version"].to_numpy()[rows]
+        roots = group_roots(linked)
         return pa.table({
             "rep": rep,
-            "version": table["version"].to_numpy()[rows],
+            "version": version,
             "links": (linked @ copies[rows].astype(np.float64)).astype(np.int64),
-            "root": rep[group_roots(linked)],
+            "root": rep[roots],
+            "root_version": version[roots],
         })
 
     return compare
@@ -137,13 +139,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         .groupBy("label", "dims", "lo", "hi")
     )
     id_type = vectors.schema[id_col].dataType.simpleString()
-    found = tiles.applyInArrow(_tile(threshold), f"rep {id_type}, version long, links long, root {id_type}")
+    found = tiles.applyInArrow(_tile(threshold), f"rep {id_type}, version long, links long, root {id_type}, root_version long")
     found = cut_lineage(found, "vector-links")
-    groups = connected_components(found, "rep", "root")
+    # an id may carry several vectors, which do not link each other
+    ends = found.select(F.struct("rep", "version").alias("node"),
+                        F.struct(F.col("root").alias("rep"), F.col("root_version").alias("version")).alias("root"))
+    groups = connected_components(ends, "node", "root").select("node.*", F.col("component.rep").alias("component"))
     counts = found.groupBy("rep", "version").agg(F.sum("links").alias("links"))
     result = (
         distinct.join(counts, ["rep", "version"], "left")
-        .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+        .join(groups, ["rep", "version"], "left")
         .select("label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "rep").alias("component_id"))
     )

@@ -133,8 +133,9 @@ def mixture_order(docs: DataFrame, position_col: str | None = None, block_docs:
     """The columns of ``docs``, with rows in the order of the mixture.
 
     Stored tables are read back in any order of their files; a column named
-    ``position_col`` holds a number to sort by that gives the mixture again.
+    ``position_col`` holds a number to sort by that gives the mixture again; it
+    replaces a column of that name.
     """
     mixed = mix_sources(docs, block_docs=block_docs, **options).orderBy("slot", "place")
     position = [] if position_col is None else [(F.col("slot") * block_docs + F.col("place")).alias(position_col)]
-    return mixed.select("row.*", *position)
+    return mixed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != position_col), *position)

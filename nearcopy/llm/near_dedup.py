@@ -187,7 +187,7 @@ def _signed(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...])
     """Stored rows: ``number``, ``id``, ``text``, ``kept`` columns, digest of the words, and bucket numbers."""
     rows = docs.select(
         F.monotonically_increasing_id().alias("number"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.struct(F.lit(True).alias("row"), *(F.col(c) for c in keep)).alias("kept"), plain_words(text_col).alias("words"))
+        F.struct(F.lit(True).alias("row"), *([F.struct(*keep).alias("columns")] if keep else [])).alias("kept"), plain_words(text_col).alias("words"))
     schema = StructType([*rows.schema.fields[:4], StructField("digest", StringType()),
                          StructField("bands", ArrayType(LongType()))])
     rows = rows.select("number", "id", "text", "kept", F.sha2("words", 256).alias("digest"), "words")
@@ -219,13 +219,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` that are kept, with all their columns."""
     others = tuple(c for c in docs.columns if c != text_col)
     kept = _grouped(docs, id_col, text_col, threshold, others).filter("kept")
-    return kept.select(*(F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))
+    return kept.select(*(F.col("text" if c == text_col else f"row.columns.`{c}`").alias(c) for c in docs.columns))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float, keep: tuple[str, ...]) -> DataFrame:
     """``id``, ``text``, ``row`` (the ``keep`` columns), ``group_id`` and ``kept`` of every row."""
-    if not 0.5 <= threshold <= 1:
-        raise ValueError("bands are set for thresholds from 0.5 to 1")
+    if not 0.6 <= threshold <= 1:
+        raise ValueError("bands are set for thresholds from 0.6 to 1")
     signed = _signed(docs, id_col, text_col, keep)
     usable = F.col("id").isNotNull() & (F.col("digest") != F.sha2(F.lit(""), 256))
     with temporary_tables(docs.sparkSession):

@@ -155,7 +155,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     measured = measured.withColumn("failed", fixed_rule_fails()).withColumn("step", strictest_pass())
     good = labels.groupBy(F.col(id_col).alias("id")).agg(F.min(F.coalesce(F.col(quality_col), F.lit(0))).alias("q"))
     reached = measured.withColumn("step", F.when(F.col("failed"), 0).otherwise(F.col("step")))
-    cutoffs = safe_cutoffs(reached.join(good.filter("q = 1"), "id", "left_semi"), false_rejection, error)
+    # a repeated document is one example, whatever the number of its rows
+    examples = reached.join(good.filter("q = 1"), "id", "left_semi").groupBy("id").agg(F.max(F.struct("step", "stratum")).alias("e"))
+    cutoffs = safe_cutoffs(examples.select("e.*"), false_rejection, error)
     judged = measured.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
     rejected = F.coalesce(F.col("step") > F.col("cutoff"), F.lit(False))
     return judged.select(
