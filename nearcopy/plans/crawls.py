@@ -19,7 +19,7 @@ from nearcopy.operators import similarity as sim
 from nearcopy.operators.components import connected_components
 from nearcopy.operators.containment import best_containers
 from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE
-from nearcopy.session import scratch_path
+from nearcopy.session import cut_lineage, scratch_path
 from nearcopy.sources import crawl
 from nearcopy.sources.tables import read_table
 from nearcopy.sources.versioned import VersionedTable
@@ -251,6 +251,43 @@ def root_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("line", sim.report_line("path_a", "path_b", "similarity"))
 
 
+def write_root_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the report of every root as a text folder of its own (``root=<root>/``)."""
+    root_similarity_report(spark, data_dir).select("root", "line").write.mode("overwrite").partitionBy("root").text(out_dir)
+
+
+def folder_copies(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """Per ordered pair of folders: how many files of the first have a near duplicate in the second.
+
+    Shows whole folders that repeat others. Files are counted through groups of
+    equal signatures and the links between groups, never listed in pairs, so many
+    copies in few folders stay cheap. Files without shingles are left out.
+    """
+    signed = _current_signed(spark, data_dir).filter("has_shingles")
+    folder = F.expr("left(rel_path, greatest(length(rel_path) - length(substring_index(rel_path, '/', -1)) - 1, 0))")
+    files = cut_lineage(signed.select("entry_id", "root", folder.alias("dir"), "signature"), "signed-files")
+    members, edges = sim.near_duplicate_graph(files.select("entry_id", "signature"), "entry_id", threshold, NUM_HASHES)
+    placed = members.join(files.select("entry_id", "root", "dir"), "entry_id").groupBy("_rep", "root", "dir").agg(
+        F.count(F.lit(1)).alias("copied"))
+    placed = cut_lineage(placed, "folders-of-groups")
+    near = edges.select(F.explode(F.array(F.struct("_rep_a", "_rep_b"), F.struct(
+        F.col("_rep_b").alias("_rep_a"), F.col("_rep_a").alias("_rep_b")))).alias("_e")).select("_e.*")
+    others = placed.select(F.col("_rep").alias("_rep_b"), F.col("root").alias("other_root"), F.col("dir").alias("other_dir"))
+    reached = others.withColumn("_rep", F.col("_rep_b")).unionByName(others.join(near.withColumnRenamed("_rep_a", "_rep"), "_rep_b"))
+    reached = reached.drop("_rep_b").distinct()
+    # a group found in many folders is spread over several join keys
+    parts = placed.groupBy("_rep").agg(F.ceil(F.count(F.lit(1)) / 256).cast("int").alias("_parts"))
+    left = placed.join(parts, "_rep").withColumn("_part", F.pmod(F.xxhash64("root", "dir"), "_parts").cast("int")).drop("_parts")
+    right = reached.join(parts, "_rep").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    copied = (
+        left.join(right, ["_rep", "_part"]).filter("root != other_root OR dir != other_dir")
+        .groupBy("root", "dir", "other_root", "other_dir").agg(F.sum("copied").alias("copied"))
+    )
+    sizes = files.groupBy("root", "dir").agg(F.count(F.lit(1)).alias("files"))
+    return copied.join(sizes, ["root", "dir"]).select(
+        "root", "dir", "other_root", "other_dir", "files", "copied", (F.col("copied") / F.col("files")).alias("share"))
+
+
 def duplicate_rate_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root: current files, how many have a near duplicate in the same root, and bytes."""
     current = merge_corpora(spark, data_dir)

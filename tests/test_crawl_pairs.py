@@ -65,3 +65,24 @@ def test_duplicate_rate_by_root_counts_files_in_pairs(spark, mid_dir):
         with_dup = sum(1 for g, _ in involved if g == root)
         assert (row.files, row.with_duplicate, row.bytes) == (files[root], with_dup, nbytes[root])
         assert abs(row.duplicate_share - with_dup / files[root]) < 1e-12
+
+
+def test_folder_copies_count_files_with_a_near_duplicate_elsewhere(spark, mid_dir):
+    current = crawls._current_signed(spark, mid_dir).filter("has_shingles").select("entry_id", "root", "rel_path", "signature")
+    files = {r.entry_id: r for r in current.collect()}
+    folder = {i: (r.root, r.rel_path.rpartition("/")[0]) for i, r in files.items()}
+    copied = {}
+    for _, a, b in _brute([(None, i, r.signature) for i, r in files.items()], 80):
+        for x, y in ((a, b), (b, a)):
+            if folder[x] != folder[y]:
+                copied.setdefault((*folder[x], *folder[y]), set()).add(x)
+    sizes = {f: list(folder.values()).count(f) for f in folder.values()}
+    got = crawls.folder_copies(spark, mid_dir).collect()
+    assert {tuple(r)[:6] for r in got} == {(*k, sizes[k[:2]], len(v)) for k, v in copied.items()} and len(got) == len(copied)
+
+
+def test_root_reports_are_text_folders(spark, small_dir, scratch):
+    crawls.write_root_reports(spark, small_dir, f"{scratch}/roots")
+    read = spark.read.text(f"{scratch}/roots").groupBy("root").count().collect()
+    want = crawls.root_similarity_report(spark, small_dir).groupBy("root").count().collect()
+    assert sorted(map(tuple, read)) == sorted(map(tuple, want)) and want

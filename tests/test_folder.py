@@ -56,3 +56,26 @@ def test_later_root_replaces_same_key(spark, scratch):
     merged, errors = load_folders(spark, [first, second])
     assert {r.doc_id: r.text for r in merged.collect()} == {"a.txt": "new", "only.txt": "kept"}
     assert [r.doc_id for r in errors.collect()] == ["bad.txt"]
+
+
+def test_large_trees_are_listed_in_several_rounds(spark, scratch):
+    files = {f"{a}/{b}/{c}.txt": b"x" for a in "abc" for b in "de" for c in range(4)} | {"/".join("deep" * 3) + "/z.txt": b"z"}
+    _tree(scratch, files)
+    texts, errors = load_folder(spark, scratch, entries=2)
+    assert sorted(r.doc_id for r in texts.collect()) == sorted(files) and errors.isEmpty()
+
+
+def test_a_single_file_and_an_empty_folder(spark, scratch):
+    _tree(scratch, {"one.txt": b"1", "sub/two.md": b"2"})
+    assert [(r.doc_id, r.text) for r in load_folder(spark, f"{scratch}/one.txt")[0].collect()] == [("", "1")]
+    assert load_folder(spark, f"{scratch}/sub")[0].isEmpty()
+
+
+def test_a_file_that_cannot_be_opened_is_reported(spark, scratch):
+    from pyarrow import fs
+
+    from nearcopy.sources import folder
+
+    _tree(scratch, {"a.txt": b"1"})
+    found = list(folder._walk(f"{scratch}/missing", fs.LocalFileSystem(), 10))
+    assert found == [(None, f"{scratch}/missing", None, found[0][3])] and found[0][3].startswith("unreadable: ")
