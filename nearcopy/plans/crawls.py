@@ -514,16 +514,62 @@ def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def original_of_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each current file in a near-duplicate cluster, the earliest-modified member."""
+def _copy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``entry_id, component`` of current files linked by near duplicates; a component is named by its smallest id."""
     sigs = _current_signed(spark, data_dir).filter("has_shingles").select("entry_id", "signature")
     copies, edges = sim.near_duplicate_graph(sigs, "entry_id", NEAR_DUPLICATE_THRESHOLD, NUM_HASHES)
     comps = connected_components(edges, "_rep_a", "_rep_b").withColumnRenamed("node", "_rep")
-    clustered = (
+    return (
         copies.join(comps, "_rep", "left")
         .filter((F.col("_copies") >= 2) | F.col("component").isNotNull())
         .select("entry_id", F.coalesce("component", "_rep").alias("component"))
     )
+
+
+def cross_root_copy_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per near-duplicate cluster found in several roots: the member modified first, where the text entered."""
+    files = _files(spark, data_dir)
+    placed = crawl.current_entries(files, _scans(spark, data_dir)).select("entry_id", "root", "rel_path")
+    members = _copy_clusters(spark, data_dir).join(placed, "entry_id").join(files.select("entry_id", "modified_at"), "entry_id")
+    clusters = members.groupBy("component").agg(
+        F.min(F.struct("modified_at", "entry_id", "root", "rel_path")).alias("_first"),
+        F.count(F.lit(1)).alias("files"), F.count_distinct("root").alias("roots"))
+    return clusters.filter("roots >= 2").select(
+        F.col("component").alias("cluster_id"), F.col("_first.root").alias("origin_root"), F.col("_first.rel_path").alias("origin_path"),
+        F.col("_first.entry_id").alias("origin_id"), F.col("_first.modified_at").alias("first_modified"), "files", "roots")
+
+
+def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per root: how many crawled files the change feed had reported rightly, wrongly or not at all.
+
+    Each loaded file of a crawl is compared with the last event of its path up to
+    the time it was listed.
+    """
+    files = _files(spark, data_dir)
+    bytes_of = files.select("entry_id", "listed_at", F.sha2("content", 256).alias("digest"))
+    listed = crawl.kept_entries(files).join(bytes_of, "entry_id").select(
+        "root", "rel_path", F.col("listed_at").alias("at"), "digest", F.lit(None).alias("event"))
+    events = read_table(spark, data_dir, "file_events").dropDuplicates(["event_id"]).join(
+        bytes_of.drop("listed_at"), "entry_id", "left")
+    told = events.select(
+        crawl.normalized_root("root").alias("root"), "rel_path", F.col("occurred_at").alias("at"), F.lit(None).alias("digest"),
+        F.struct("event_id", F.lower("action").alias("action"), F.col("digest").alias("holds")).alias("event"))
+    # at equal times events come first, the larger id last
+    before = Window.partitionBy("root", "rel_path").orderBy("at", F.col("event").isNull(), "event.event_id")
+    last = listed.unionByName(told).withColumn(
+        "last", F.last("event", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    state = (
+        F.when(F.col("last").isNull(), "unreported").when(F.col("last.action") == "deleted", "deleted")
+        .when(F.col("last.holds") == F.col("digest"), "current").otherwise("outdated")
+    )
+    return last.filter("event IS NULL").withColumn("state", state).groupBy("root").agg(
+        F.count(F.lit(1)).alias("listings"),
+        *(F.count_if(F.col("state") == name).alias(name) for name in ("current", "outdated", "deleted", "unreported")))
+
+
+def original_of_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each current file in a near-duplicate cluster, the earliest-modified member."""
+    clustered = _copy_clusters(spark, data_dir)
     modified = _files(spark, data_dir).select("entry_id", "modified_at")
     members = clustered.join(modified, "entry_id")
     first = members.groupBy("component").agg(

@@ -86,3 +86,44 @@ def test_root_reports_are_text_folders(spark, small_dir, scratch):
     read = spark.read.text(f"{scratch}/roots").groupBy("root").count().collect()
     want = crawls.root_similarity_report(spark, small_dir).groupBy("root").count().collect()
     assert sorted(map(tuple, read)) == sorted(map(tuple, want)) and want
+
+
+def test_origins_of_clusters_that_span_roots(spark, mid_dir):
+    placed = {r.entry_id: (r.root, r.rel_path) for r in crawls.merge_corpora(spark, mid_dir).collect()}
+    modified = {r.entry_id: r.modified_at for r in crawls._files(spark, mid_dir).select("entry_id", "modified_at").collect()}
+    clusters = {i: {i} for i in placed}
+    for pair in crawls.global_near_duplicates(spark, mid_dir).collect():
+        if clusters[pair.entry_a] is not clusters[pair.entry_b]:
+            clusters[pair.entry_a] |= clusters[pair.entry_b]
+            for i in clusters[pair.entry_b]:
+                clusters[i] = clusters[pair.entry_a]
+    want = set()
+    for members in clusters.values():
+        roots = {placed[i][0] for i in members}
+        if len(roots) > 1:
+            first = min(members, key=lambda i: (modified[i], i))
+            want.add((min(members), *placed[first], first, modified[first], len(members), len(roots)))
+    assert set(map(tuple, crawls.cross_root_copy_origin(spark, mid_dir).collect())) == want and want
+
+
+def test_change_feed_gaps_equal_a_search_for_the_last_event(spark, mid_dir):
+    files = {r.entry_id: r for r in crawls._files(spark, mid_dir).select("entry_id", "listed_at", "content").collect()}
+    events = {}
+    for e in {r.event_id: r for r in crawls.read_table(spark, mid_dir, "file_events").collect()}.values():
+        events.setdefault((e.root.rstrip("/"), e.rel_path), []).append(e)
+    want = {}
+    for r in crawls.load_texts(spark, mid_dir).select("root", "rel_path", "entry_id").collect():
+        listed = files[r.entry_id]
+        past = [e for e in events.get((r.root, r.rel_path), []) if e.occurred_at <= listed.listed_at]
+        last = max(past, key=lambda e: (e.occurred_at, e.event_id), default=None)
+        if last is None:
+            state = 4
+        elif last.action.lower() == "deleted":
+            state = 3
+        else:
+            state = 1 if last.entry_id in files and files[last.entry_id].content == listed.content else 2
+        counts = want.setdefault(r.root, [0] * 5)
+        counts[0] += 1
+        counts[state] += 1
+    got = {r.root: list(r)[1:] for r in crawls.change_feed_gaps(spark, mid_dir).collect()}
+    assert got == want and all(any(c[i] for c in want.values()) for i in (1, 4))
