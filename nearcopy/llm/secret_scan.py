@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from nearcopy.session import cut_lineage
 
@@ -28,30 +29,52 @@ PATTERNS = (
 CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])"
              r"(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]+")
 KINDS = ("assign", "access", "hex", "owned")
-SPANS = "array<struct<start:int,kind_no:int,end:int,value:string>>"
+#: Start and end of a span in code points, and in bytes of UTF-8.
+SPAN = "start:int,kind_no:int,end:int,value:string,from_byte:int,to_byte:int"
 
 
 def find(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
-    """Spans of a pattern in code points; matches whose value is too short are dropped.
+    """Every match of a pattern with the lengths of its text and of what lies between it and the match before.
 
-    The pieces between the matches tell where each match starts.
+    ``enough`` tells whether its value has ``least`` characters.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split(text, pattern, -1), hits, values)
-    none = F.array().cast(SPANS)
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["0"])
-        end = start + F.coalesce(F.length(part["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"),
-                        part["2"].alias("value"))
-        long_enough = F.coalesce(F.length(part["2"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span).cast(SPANS)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def lengths(part: Column, nth: Column) -> Column:
+        gap, hit, value = part["0"], part["1"], part["2"]
+        return F.struct(
+            F.lit(KINDS.index(kind)).alias("kind_no"), nth.alias("nth"), value.alias("value"), (F.length(value) >= least).alias("enough"),
+            F.length(gap).alias("gap"), F.length(hit).alias("size"),
+            F.octet_length(gap).alias("gap_bytes"), F.octet_length(hit).alias("size_bytes"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    found = F.transform(F.arrays_zip(F.split(text, pattern, -1), hits, values), lengths)
+    # what follows the last match comes without one
+    return F.when(text.rlike(pattern), F.filter(found, lambda f: f["size"].isNotNull())).otherwise(F.array())
+
+
+def place(found: DataFrame) -> DataFrame:
+    """``number, repository, owner, span`` of the matches in ``found``.
+
+    Lengths are added up to positions, and bare tokens that overlap another
+    match are left out. Both take running sums over the matches of a text, so
+    time grows with their number and not with its square.
+    """
+    hits = found.select("number", "repository", "owner", F.explode("matches").alias("match")).select(
+        "number", "repository", "owner", "match.*").repartition("number")
+    so_far = Window.partitionBy("number", "kind_no").orderBy("nth")
+    end = F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")
+    to_byte = F.sum(F.col("gap_bytes") + F.col("size_bytes")).over(so_far).cast("int")
+    spans = hits.withColumns({"end": end, "to_byte": to_byte}).filter("enough").withColumns(
+        {"start": F.col("end") - F.col("size"), "from_byte": F.col("to_byte") - F.col("size_bytes")})
+
+    base, one_text = F.col("kind_no") != KINDS.index("owned"), Window.partitionBy("number")
+    reached = F.max(F.when(base, F.col("end"))).over(one_text.orderBy("start"))
+    following = F.min(F.when(base, F.col("start"))).over(one_text.orderBy(F.desc("start")))
+    spans = spans.withColumns({"reached": reached, "following": following})
+    overlaps = F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) | F.coalesce(F.col("following") < F.col("end"), F.lit(False))
+    return spans.filter(base | ~overlaps).select(
+        "number", "repository", "owner", F.struct("start", "kind_no", "end", "value", "from_byte", "to_byte").alias("span"))
 
 
 def joined(spans: Column) -> Column:
@@ -74,30 +97,34 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     each, and count once for their repository.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    base = F.concat(*(find(text, pattern, kind, group, least) for kind, pattern, group, least in PATTERNS))
+    patterns = (*PATTERNS, ("owned", CANDIDATE, 0, 20))
     found = docs.select(
         F.monotonically_increasing_id().alias("number"), F.struct(*keep).alias("kept"),
-        F.col(repository_col).alias("repository"), F.col(owner_col).alias("owner"), base.alias("base"),
-        find(text, CANDIDATE, "owned", 0, 20).alias("bare"))
+        F.col(repository_col).alias("repository"), F.col(owner_col).alias("owner"),
+        F.concat(*(find(text, pattern, kind, group, least) for kind, pattern, group, least in patterns)).alias("matches"))
     # stored, so that texts are searched once and each row keeps its number
-    found = cut_lineage(found, "secret-spans")
+    found = cut_lineage(found, "secret-matches")
+    spans = cut_lineage(place(found).withColumn("value", F.sha2("span.value", 256)), "secret-spans")
 
-    apart = F.filter("bare", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    spans = found.select("number", "repository", "owner", F.explode(F.concat("base", apart)).alias("span"))
-    spans = spans.withColumn("value", F.sha2("span.value", 256))
     owners = (
         spans.select("value", "owner", "repository").distinct()
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
-    judged = spans.join(owners, "value").groupBy("number").agg(
-        F.collect_list(F.when(live, F.col("span"))).alias("live"), F.sum((~live).cast("long")).alias("n_examples"))
-    none = F.array().cast(SPANS)
+    judged = spans.join(owners, "value").select("number", "span", live.alias("is_live"))
+    before = Window.partitionBy("number").orderBy("span.start", "span.kind_no").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max(F.when(F.col("is_live"), F.col("span.to_byte"))).over(before), F.lit(0))
+    owned = F.col("span.kind_no") == KINDS.index("owned")
+    judged = judged.withColumn("covered", covered).groupBy("number").agg(
+        F.collect_list(F.when(~owned, F.col("span"))).alias("base"),
+        F.collect_list(F.when(owned & F.col("is_live"), F.col("span"))).alias("owned"),
+        F.collect_list(F.when(F.col("is_live"), F.struct("span.*", "covered"))).alias("live"),
+        F.count_if(~F.col("is_live")).alias("n_examples"))
+    none, none_live = (F.array().cast(f"array<struct<{fields}>>") for fields in (SPAN, SPAN + ",covered:int"))
     return found.join(judged, "number", "left").select(
-        "kept", "base", F.coalesce("live", none).alias("live"),
-        F.coalesce(F.filter("live", lambda s: s["kind_no"] == KINDS.index("owned")), none).alias("owned"),
-        F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
+        "kept", F.coalesce("base", none).alias("base"), F.coalesce("live", none_live).alias("live"),
+        F.coalesce("owned", none).alias("owned"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
 
 
 def secret_report(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -112,18 +139,18 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
 
 
 def cut_out(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with each span replaced by ``mark``; spans that overlap are replaced together."""
-
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        piece = F.concat(state["text"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, piece).otherwise(state["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate(F.array_sort(spans), start, step,
-                       lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    """``text`` with each of the ``live`` spans replaced by ``mark``; spans that overlap are replaced together.
+
+    Works on bytes, since finding a character takes a walk from the start of the text.
+    """
+    def masked(data: Column) -> Column:
+        apart = F.array_sort(F.filter(spans, lambda s: s["from_byte"] >= s["covered"]))
+        pieces = F.transform(apart, lambda s: F.substring(data, s["covered"] + 1, s["from_byte"] - s["covered"]).cast("string"))
+        end = F.array_max(F.transform(spans, lambda s: s["to_byte"]))
+        return F.concat(F.array_join(pieces, mark), F.lit(mark), F.substring(data, end + 1, F.octet_length(data)).cast("string"))
+
+    # passed on as the element of an array, the bytes are taken from the text once
+    return F.when(F.size(spans) > 0, F.get(F.transform(F.array(text.cast("binary")), masked), F.lit(0))).otherwise(text)
 
 
 def mask_live_secrets(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

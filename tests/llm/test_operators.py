@@ -127,6 +127,15 @@ def test_token_copied_widely_by_one_owner_is_an_example(spark):
     assert masked[0] == f"see {sample}" and masked[100] == "see [secret]"
 
 
+def test_text_with_very_many_secrets(spark):
+    # passwords made up for the test, between letters of several bytes; the hexadecimal ones overlap another pattern
+    lines = [f"é{n} password={n:08d}{'ab12' * 6 if n % 3 else 'x'}😀" for n in range(40000)]
+    docs = frame(spark, [(1, "\n".join(lines))])
+    got = secret_scan.secret_report(docs).first()
+    assert got["n_assign"] == 40000 and got["base_sha256"] == hashlib.sha256(spans_by_hand("\n".join(lines)).encode()).hexdigest()
+    assert secret_scan.mask_live_secrets(docs).first()["text"] == "\n".join(f"é{n} [secret]😀" for n in range(40000))
+
+
 def test_mixture_stays_within_one_block(spark):
     # a third and 19 equal others, over many thousand slots; uneven weights; more than a thousand sources
     for weights, n in (([9.5] + [1] * 19, 60000), ([5, 3, 0.1, 1e-4, 2**0.5], 40000), ([1 + i % 7 for i in range(1500)], 6000)):
