@@ -36,6 +36,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD_RUN = r"[^\p{L}\p{N}]+"
 #: Texts in a block of a large bucket, texts per task, and shingles multiplied at a time.
 BLOCK_ROWS, TASK_ROWS, COLUMNS = 512, 1024, 2048
+#: Bytes of text from which on a block, or a task, holds fewer texts.
+BLOCK_BYTES, TASK_BYTES = 8 << 20, 16 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -248,7 +250,7 @@ def _heads(signed: DataFrame, usable: Column, threshold: float) -> DataFrame:
     members = cut_lineage(members.join(shared.drop("size"), "band"), "shared-buckets")
 
     # only these texts are read again, so the others are not shuffled for each comparison
-    texts = cut_lineage(signed.select("number", "text").join(members.select("number").distinct(), "number", "left_semi"),
+    texts = cut_lineage(signed.select("number", "text", F.octet_length("text").alias("bytes")).join(members.select("number").distinct(), "number", "left_semi"),
                         "shared-texts")
 
     # first each text against the leader it shares most buckets with, then against its other leaders
@@ -261,8 +263,8 @@ def _heads(signed: DataFrame, usable: Column, threshold: float) -> DataFrame:
 
     # where a bucket still holds several groups besides its leader, its texts are compared among themselves
     grouped = connected_components(near, "a", "b").select(F.col("node").alias("number"), F.col("component").alias("group"))
-    rest = members.filter("number != leader").join(grouped, "number", "left").select(
-        "band", "number", F.coalesce("group", "number").alias("group"))
+    rest = members.filter("number != leader").join(grouped, "number", "left").join(texts.select("number", "bytes"), "number").select(
+        "band", "number", F.coalesce("group", "number").alias("group"), "bytes")
     near = near.union(_among_themselves(cut_lineage(rest, "grouped-buckets"), texts, threshold))
 
     groups = distinct.join(connected_components(near, "a", "b").withColumnRenamed("node", "number"), "number", "left")
@@ -274,23 +276,25 @@ def _heads(signed: DataFrame, usable: Column, threshold: float) -> DataFrame:
 def _among_themselves(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` between different groups of each ``band``, enough to join the groups they connect.
 
-    ``rest`` has ``band, number, group``. Buckets with the same members are
-    compared once. Large buckets are cut into blocks, every two of which meet;
-    tasks get many small buckets or few large ones, about ``TASK_ROWS`` texts.
+    ``rest`` has ``band, number, group, bytes``. Buckets with the same members are
+    compared once. Buckets of many or long texts are cut into blocks, every two of
+    which meet; tasks get many small buckets or few large ones, about ``TASK_ROWS``
+    texts or ``TASK_BYTES``, whichever is less.
     """
     buckets = rest.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"),
+        F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.min("group").alias("low"), F.max("group").alias("high"),
         F.bit_xor(F.xxhash64("number")).alias("members"), F.sum(F.hash("number").cast("long")).alias("check"))
-    buckets = buckets.filter("low < high").groupBy("size", "members", "check").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    buckets = buckets.filter("low < high").groupBy("size", "bytes", "members", "check").agg(F.min("band").alias("band"))
+    blocks = F.least("size", F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES))).cast("int")
     cells = (
         rest.join(buckets.select("band", blocks.alias("blocks")), "band")
         .withColumn("block", F.pmod(F.xxhash64("number"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("number", "group", "block", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+        .select("number", "group", "bytes", "block", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
     )
     cells = cut_lineage(cells, "bucket-cells")
-    tasks = max(1, cells.count() // TASK_ROWS)
+    n_texts, n_bytes = cells.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    tasks = max(1, n_texts // TASK_ROWS, n_bytes // TASK_BYTES)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("cell")
