@@ -12,6 +12,8 @@ and towards that of all labelled pages where there are few.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,12 @@ def path_templates(pages: DataFrame) -> DataFrame:
     pieces = F.split(F.regexp_replace("path", "^/", ""), "/")
     digits = F.transform(pieces, lambda s: F.when(s.rlike("[0-9]"), F.regexp_replace(s, "[0-9]+", "{n}")).otherwise(s))
     level = cut_lineage(pages.withColumn("segments", digits).withColumn("template", F.lit("")), "paths")
+    ended = []
     for depth in range(level.agg(F.max(F.size("segments"))).first()[0] or 0):
-        here = level.withColumn("segment", F.get("segments", F.lit(depth)))
-        branches = here.filter("segment is not null").groupBy("host", "template", "segment").agg(
+        # paths that end here keep their template and are not written again
+        ended.append(level.filter(F.size("segments") <= depth))
+        here = level.filter(F.size("segments") > depth).withColumn("segment", F.get("segments", F.lit(depth)))
+        branches = here.groupBy("host", "template", "segment").agg(
             *(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
         place = branches.groupBy("host", "template").agg(
             F.count("*").alias("values"), *(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")))
@@ -74,10 +79,10 @@ def path_templates(pages: DataFrame) -> DataFrame:
         alike = (F.col("all_labelled") > 0) & (F.abs(share - others) <= DIFFERENCE * error)
         step = judged.select("host", "template", "segment", F.when(many | alike, "*").otherwise(F.col("segment")).alias("step"))
         level = cut_lineage(
-            here.join(step, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "step"), F.lit(""))))
+            here.join(step, ["host", "template", "segment"])
+            .withColumn("template", F.concat("template", F.lit("/"), "step"))
             .drop("segment", "step"), "templates")
-    return level.drop("segments")
+    return reduce(DataFrame.unionByName, ended, level).drop("segments")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
