@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearcopy.operators import pairs as pr
+from nearcopy.operators import similarity as sim
+from nearcopy.operators.overlap import shared_elements
 
 N = 40
 
@@ -36,3 +38,24 @@ def test_histogram_of_blocks_larger_than_a_tile(signed, small_blocks):
     df, matches = signed
     counted = {r.matches: r.pairs for r in pr.match_histogram(df, "doc_id", "signature", N).collect() if r.pairs}
     assert counted == {m: list(matches.values()).count(m) for m in set(matches.values())}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8])
+def test_pairs_that_cannot_agree_enough_end_in_the_join(signed, threshold):
+    df, matches = signed
+    found = {(r.doc_a, r.doc_b): r.matches for r in sim.near_duplicates(df, threshold=threshold, n=N).collect()}
+    assert found == {p: m for p, m in matches.items() if m >= threshold * N}
+    rows = df.select("doc_id", pr.slot_bits("signature", N).alias("_bits"), F.lit(0).alias("g"), F.lit(240).alias("_size"))
+    least = int(np.ceil(0.9 * N))
+    met = {tuple(r) for r in pr.member_pairs(rows, "doc_id", ["g"], "a", "b", N, least).select("a", "b").collect()}
+    assert {p for p, m in matches.items() if m >= least} <= met and len(met) < len(matches) / 10
+
+
+def test_shared_elements_of_groups_larger_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr("nearcopy.operators.overlap.TILE_SETS", 4)
+    rng = np.random.default_rng(2)
+    sets = {i: set(rng.integers(0, 40, size=i % 30 + 1).tolist()) for i in range(60)}
+    pairs = [(i, j) for i, j in itertools.combinations(range(60), 2) if i % 3 == j % 3 or i == 7]
+    out = shared_elements(spark.createDataFrame(pairs, "a long, b long"),
+                          spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "key long, elements array<long>"))
+    assert sorted(map(tuple, out.collect())) == [(a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in pairs]
