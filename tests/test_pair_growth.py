@@ -40,6 +40,14 @@ def test_histogram_of_blocks_larger_than_a_tile(signed, small_blocks):
     assert counted == {m: list(matches.values()).count(m) for m in set(matches.values())}
 
 
+def test_best_partners_of_blocks_larger_than_a_tile(signed, small_blocks):
+    df, matches = signed
+    found = {(r.key, r["rank"]): (r.other, r.matches) for r in pr.best_partners(df, "doc_id", "signature", N, 5).collect()}
+    for i in range(240):
+        scored = sorted((-matches[min(i, j), max(i, j)], j) for j in range(240) if j != i)
+        assert [found[i, r + 1] for r in range(5)] == [(j, -m) for m, j in scored[:5]]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8])
 def test_pairs_that_cannot_agree_enough_end_in_the_join(signed, threshold):
     df, matches = signed
