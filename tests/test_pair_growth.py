@@ -40,6 +40,11 @@ def test_histogram_of_blocks_larger_than_a_tile(signed, small_blocks):
     assert counted == {m: list(matches.values()).count(m) for m in set(matches.values())}
 
 
+def test_scores_of_blocks_larger_than_a_tile(signed, small_blocks):
+    df, matches = signed
+    assert {(r.doc_a, r.doc_b): r.matches for r in sim.all_pair_scores(df, n=N).collect()} == matches
+
+
 def test_best_partners_of_blocks_larger_than_a_tile(signed, small_blocks):
     df, matches = signed
     found = {(r.key, r["rank"]): (r.other, r.matches) for r in pr.best_partners(df, "doc_id", "signature", N, 5).collect()}
