@@ -53,6 +53,13 @@ def test_best_partners_of_blocks_larger_than_a_tile(signed, small_blocks):
         assert [found[i, r + 1] for r in range(5)] == [(j, -m) for m, j in scored[:5]]
 
 
+def test_listed_pairs_are_made_where_blocks_meet(signed, small_blocks):
+    df, matches = signed
+    listed = pr.list_pairs(df.select("doc_id"), "doc_id", key_a="doc_a", key_b="doc_b")
+    assert sorted(map(tuple, listed.collect())) == sorted(matches)
+    assert "Arrow" not in listed._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8])
 def test_pairs_that_cannot_agree_enough_end_in_the_join(signed, threshold):
     df, matches = signed
