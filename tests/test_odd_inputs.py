@@ -1,6 +1,6 @@
 """Rows the stored tables do not hold, made up for the tests."""
 
-from nearcopy.plans import settings
+from nearcopy.plans import documents, settings
 from nearcopy.sources.crawl import load_errors, load_texts
 
 
@@ -16,3 +16,11 @@ def test_valid_bytes_load_whatever_the_listing_says(spark):
 def test_no_valid_parameter_set_gives_no_rows(spark):
     stacked = settings._stacked(spark, [], "setting_id int, doc_id long, signature array<int>")
     assert stacked.count() == 0 and stacked.columns == ["setting_id", "doc_id", "signature"]
+
+
+def test_texts_are_signed_once_for_all_shingle_sizes(spark, small_dir):
+    by_k = settings._signatures_by_k(spark, small_dir, [(1, 1, 8, None), (2, 2, 8, None), (3, 2, 12, None)])
+    assert set(by_k[1].inputFiles()) == set(by_k[2].inputFiles())
+    for k, n in ((1, 8), (2, 12)):
+        want = documents.minhash_signatures(spark, small_dir, k, n)
+        assert not by_k[k].exceptAll(want).count() and by_k[k].count() == want.count()
