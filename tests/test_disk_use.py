@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from nearcopy.plans import documents
+from nearcopy.plans import documents, settings
 from nearcopy.session import checkpoint_root, cut_lineage
 
 
@@ -31,3 +31,9 @@ def test_tables_of_the_pair_search_go_before_sets_are_compared(spark, small_dir,
     found = documents.approx_jaccard_near_duplicates(spark, small_dir)
     assert not [name for name in new_tables() if "signatures" in name or "slots" in name or "band" in name]
     assert found.count() > 0
+
+
+def test_a_sweep_removes_the_tables_of_its_searches(spark, small_dir, new_tables):
+    swept = settings.settings_sweep(spark, small_dir)
+    assert not new_tables()
+    assert swept.filter("pairs_at_threshold > 0").count() > 0
