@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from nearcopy.operators.containment import best_containers
 from nearcopy.plans import documents, settings
 from nearcopy.session import checkpoint_root, cut_lineage
 
@@ -37,3 +38,10 @@ def test_a_sweep_removes_the_tables_of_its_searches(spark, small_dir, new_tables
     swept = settings.settings_sweep(spark, small_dir)
     assert not new_tables()
     assert swept.filter("pairs_at_threshold > 0").count() > 0
+
+
+def test_contained_sets_keep_only_their_result(spark, new_tables):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [9]), (4, []), (5, [4, 3, 2, 1])], "id long, e array<long>")
+    found = best_containers(sets, "id", "e")
+    assert [name.split("-")[1] for name in new_tables()] == ["containers"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 4, 4), (5, 2, 4, 4)]
