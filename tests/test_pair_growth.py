@@ -79,3 +79,8 @@ def test_shared_elements_of_groups_larger_than_a_tile(spark, monkeypatch):
     out = shared_elements(spark.createDataFrame(pairs, "a long, b long"),
                           spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "key long, elements array<long>"))
     assert sorted(map(tuple, out.collect())) == [(a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in pairs]
+
+
+def test_a_row_of_a_large_table_is_sent_ten_times_at_most(spark):
+    blocks, _ = pr._prepare(spark.range(20_000), None, "id", [], pr.TILE_ROWS)
+    assert pr._assign_tiles(blocks).groupBy("id").count().agg(F.max("count")).first()[0] == 10
