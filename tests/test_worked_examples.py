@@ -158,3 +158,18 @@ def test_alerts_cover_versions_that_were_replaced_later(spark, tables, scratch):
         alerts = events.alert_on_changes(spark, f"{scratch}/{name}", files, f"{scratch}/{name}-alerts", files_per_batch=1)
         assert rows(alerts, "event_id", "rel_path", "other_path") == [
             (2, "b.txt", "a.txt"), (4, "c.txt", "a.txt"), (6, "d.txt", "c.txt")]
+
+
+def test_copies_share_one_alert(spark, tables, scratch):
+    hour = lambda h: datetime(2026, 3, 20) + timedelta(hours=h)
+    # five copies, some of them written at the same time; the first one is deleted before the last is written
+    happened = [("a.txt", "created", 1, 1), ("b.txt", "created", 2, 30), ("c.txt", "created", 4, 30), ("d.txt", "created", 1, 31),
+                ("a.txt", "deleted", None, 50), ("e.txt", "created", 6, 51), ("f.txt", "created", 3, 52)]
+    feed = [(n, "/r", path, action, entry, hour(h), hour(h)) for n, (path, action, entry, h) in enumerate(happened, 1)]
+    files = spark.read.parquet(f"{tables}/text_files.parquet")
+    for name, parts in (("whole", [feed]), ("parts", [feed[3:4] + feed[5:], feed[1:3], feed[:1], feed[4:5]])):
+        for part in parts:
+            spark.createDataFrame(part, EVENT).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+            alerts = events.alert_on_changes(spark, f"{scratch}/{name}", files, f"{scratch}/{name}-alerts", files_per_batch=1)
+        assert rows(alerts, "event_id", "other_path", "other_files", "similarity") == [
+            (2, "c.txt", 2, 1.0), (3, "b.txt", 2, 1.0), (4, "c.txt", 3, 1.0), (6, "d.txt", 3, 1.0)]
