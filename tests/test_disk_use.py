@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from nearcopy.operators import pairs
 from nearcopy.operators.containment import best_containers
 from nearcopy.plans import documents, settings
 from nearcopy.session import checkpoint_root, cut_lineage
@@ -45,3 +46,17 @@ def test_contained_sets_keep_only_their_result(spark, new_tables):
     found = best_containers(sets, "id", "e")
     assert [name.split("-")[1] for name in new_tables()] == ["containers"]
     assert sorted(map(tuple, found.collect())) == [(1, 2, 4, 4), (5, 2, 4, 4)]
+
+
+def test_best_partners_are_searched_in_steps(spark, new_tables, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 4)
+    sent = []
+    by_tile = pairs._by_tile
+    monkeypatch.setattr(pairs, "_by_tile", lambda tiled, groups: sent.append(tiled.count()) or by_tile(tiled, groups))
+    signed = spark.createDataFrame([(i, [i % 7, i % 5, i % 3]) for i in range(100)], "id long, signature array<int>")
+    found = pairs.best_partners(signed, "id", "signature", 3, 2)
+    assert sum(sent) == 1000 and max(sent) <= 300  # ten tiles a row, about two of them at a time
+    assert [name.split("-")[1] for name in new_tables()] == ["best"]
+    for i, others in found.groupBy("key").agg({"other": "collect_set"}).collect():
+        scored = sorted((-sum(i % p == j % p for p in (7, 5, 3)), j) for j in range(100) if j != i)
+        assert set(others) == {j for _, j in scored[:2]}
