incremental_scan_matches: read the listings once and search each signature pair once

Symptom: the job computed the loaded versions of all crawls again for signing, fresh files and the root's corpus, and compared every signature with itself in all 21 bands.
Evidence: over 78,000 listings (0.10 GB) the plan had 80 exchanges, and 1.2 million candidate pairs, nearly all of a signature with itself, fetched two signatures each.
Fix: the loaded versions are stored once and all later steps start from them; a root's distinct signatures are searched as unordered pairs, and equal signatures match without a search.
Effect: at 1 GB of input CPU 1682 -> 1060 s, shuffle 9.79 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 3.68 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 706 -> 168 MB; at 6 GB of input CPU 6823 -> 4745 s, shuffle 60.01 -> 32.27 GB, spill 0.00 -> 0.00 GB, read 45.44 -> 22.31 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 773 -> 203 MB; with hot keys, at 1 GB of input CPU 1534 -> 1243 s, shuffle 9.75 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 3.67 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 706 -> 168 MB.

@@ -18,7 +18,7 @@ from nearcopy.operators import documents as docs
 from nearcopy.operators import similarity as sim
 from nearcopy.operators.components import connected_components
 from nearcopy.operators.containment import best_containers
-from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE
+from nearcopy.params import NEAR_DUPLICATE_THRESHOLD, NUM_HASHES, SHINGLE_SIZE, min_matches
 from nearcopy.session import cut_lineage, scratch_path
 from nearcopy.sources import crawl
 from nearcopy.sources.tables import read_table
@@ -607,17 +607,16 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
     each key's version is valid from the crawl that loaded it until a later
     crawl loads different bytes. Every distinct text is signed once and
     reused by all crawls; pass the same ``signatures`` table to later runs and
-    they sign only texts that came since. Distinct signatures of fresh files meet distinct
-    signatures of the root's versions only through shared LSH band buckets
-    (lossless for the threshold) and are verified exactly; the verified
+    they sign only texts that came since. Distinct signatures of a root meet only
+    through shared LSH band buckets (lossless for the threshold), each pair once
+    whichever side is fresh, and are verified exactly; the verified
     signature pairs are then expanded to files and the crawl's validity
     window is checked, so a group of copies is compared once, not per band.
     """
-    from nearcopy.params import min_matches
-
     m = min_matches(threshold, NUM_HASHES)
     order = _ordered_scans(spark, data_dir).select("scan_id", "prev_scan_id", F.struct("started_at", "scan_id").alias("_t"))
-    ver = _scan_versions(spark, data_dir).join(order, "scan_id")
+    # stored once: fresh keys, versions and texts all start from it
+    ver = cut_lineage(_scan_versions(spark, data_dir).join(order, "scan_id"), "crawl-versions")
     # fresh keys: not in the previous crawl of the root, or with other bytes there
     prev = ver.select(F.col("scan_id").alias("prev_scan_id"), "rel_path", F.col("_digest").alias("_prev_digest"))
     fresh = ver.join(prev, ["prev_scan_id", "rel_path"], "left").filter(
@@ -629,38 +628,36 @@ def incremental_scan_matches(spark: SparkSession, data_dir: str, threshold: floa
         F.col("_before").isNull() | (F.col("_before") != F.col("_digest"))
     )
     versions = starts.withColumn("_until", F.lead("_t").over(w)).select(
-        "root", F.col("rel_path").alias("other_path"), F.col("_digest").alias("_odigest"),
-        F.col("_t").alias("_from"), "_until",
+        "root", F.col("rel_path").alias("other_path"), "_digest", F.col("_t").alias("_from"), "_until",
     )
     texts = ver.select("_digest", "text").dropDuplicates(["_digest"])
     store = signatures or VersionedTable(spark, scratch_path(spark, "version-signatures"))
     # texts with equal signatures (copies, shingle-less files) share one signature id
-    sigs = reuse_signatures(texts, store).withColumn("_sh", F.xxhash64("signature"))
-    sig_ids = sigs.groupBy("_sh", "signature").agg(F.min("_digest").alias("_sid"))
-    sid_of = sigs.join(sig_ids, ["_sh", "signature"]).select("_digest", "_sid")
+    sigs = reuse_signatures(texts, store).withColumn("_sid", F.sha2(F.array_join("signature", ","), 256))
+    sid_of = sigs.select("_digest", "_sid")
     fresh = fresh.join(sid_of, "_digest")
-    versions = versions.join(sid_of.withColumnRenamed("_digest", "_odigest").withColumnRenamed("_sid", "_osid"), "_odigest")
+    versions = versions.join(sid_of, "_digest").withColumnRenamed("_sid", "_osid")
     # signature pairs per root: distinct signatures meet through shared band
     # buckets once, and each pair is kept by its first agreeing band only
     nb = NUM_HASHES - m + 1
     bounds = sim.band_bounds(NUM_HASHES, nb)
-    banded = sig_ids.select("_sid", F.posexplode(sim.band_buckets(bounds)).alias("band", "_bucket"))
-    fresh_sids = fresh.select("root", "_sid").distinct().join(banded, "_sid")
-    ref_sids = versions.select("root", F.col("_osid").alias("_sid")).distinct().join(banded, "_sid").withColumnRenamed(
-        "_sid", "_osid"
-    )
-    sa = sig_ids.select("_sid", F.col("signature").alias("_sa"))
-    sb = sig_ids.select(F.col("_sid").alias("_osid"), F.col("signature").alias("_sb"))
-    sig_pairs = (
-        fresh_sids.join(ref_sids, ["root", "band", "_bucket"])
-        .join(sa, "_sid").join(sb, "_osid")
+    held = ver.select("root", "_digest").distinct().join(sigs, "_digest").select("root", "_sid", "signature")
+    held = held.dropDuplicates(["root", "_sid"])
+    banded = held.select("root", "_sid", F.posexplode(sim.band_buckets(bounds)).alias("band", "_bucket"))
+    met = banded.join(banded.withColumnRenamed("_sid", "_osid"), ["root", "band", "_bucket"]).filter("_sid < _osid")
+    unequal = (
+        met.join(held.withColumnRenamed("signature", "_sa"), ["root", "_sid"])
+        .join(held.withColumnsRenamed({"_sid": "_osid", "signature": "_sb"}), ["root", "_osid"])
         .withColumn("_first", F.array_position(sim._band_agreement("_sa", "_sb", bounds), True) - 1)
         .withColumn("matches", sim.slot_matches("_sa", "_sb"))
         .filter((F.col("_first") == F.col("band")) & (F.col("matches") >= m))
-        .select("root", "_sid", "_osid", "matches")
     )
+    # either side of a pair can be the fresh one, and a signature equals itself without a search
+    sides = [F.struct(F.col(a).alias("_sid"), F.col(b).alias("_osid")) for a, b in (("_sid", "_osid"), ("_osid", "_sid"))]
+    equal = held.select("root", "_sid", F.col("_sid").alias("_osid"), F.lit(NUM_HASHES).cast("long").alias("matches"))
+    sig_pairs = unequal.select("root", F.explode(F.array(*sides)).alias("_p"), "matches").select("root", "_p.*", "matches")
     checked = (
-        fresh.join(sig_pairs, ["root", "_sid"])
+        fresh.join(sig_pairs.unionByName(equal), ["root", "_sid"])
         .join(versions, ["root", "_osid"])
         .filter(
             (F.col("rel_path") != F.col("other_path"))

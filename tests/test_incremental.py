@@ -1,10 +1,50 @@
-"""Crawl-by-crawl jobs against a direct model that replays the crawls one by one."""
+"""Crawl-by-crawl jobs against a direct model that replays the crawls one by one, and over a few odd rows."""
+
+from datetime import datetime
+
+import pytest
 
 from nearcopy.operators import documents as docs
 from nearcopy.plans import crawls
 from nearcopy.streaming import listings
 
 
+@pytest.fixture()
+def odd_crawls(spark, scratch):
+    """Two made-up crawls: texts without shingles, an unreadable file, a path listed again and a row stored twice."""
+    day = lambda d: datetime(2026, 3, d)
+    listed = [
+        # entry, crawl, path, bytes, day of listing
+        (1, 1, "a.txt", b"replaced later on", 1), (2, 1, "a.txt", b"", 2), (3, 1, "b.txt", b"word", 1), (4, 1, "c.txt", None, 1),
+        (5, 2, "a.txt", b"", 3), (6, 2, "b.txt", b"\xff", 3), (7, 2, "d.txt", b"word", 3), (7, 2, "d.txt", b"word", 3),
+        (8, 9, "e.txt", b"word", 3),  # of a crawl that is not known
+    ]
+    spark.createDataFrame(
+        [(e, s, "/r", p, "file", content and bytearray(content), None, day(d)) for e, s, p, content, d in listed],
+        "entry_id long, scan_id long, root string, rel_path string, entry_kind string, content binary, read_error string, "
+        "listed_at timestamp",
+    ).write.parquet(f"{scratch}/text_files.parquet")
+    spark.createDataFrame([(1, "/r/", day(1)), (2, "/r", day(3)), (3, "/r", day(4))],
+                          "scan_id long, root string, started_at timestamp").write.parquet(f"{scratch}/scans.parquet")
+    return scratch
+
+
+def _sorted_rows(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_incremental_matches_over_odd_rows(spark, odd_crawls):
+    found = crawls.incremental_scan_matches(spark, odd_crawls)
+    assert _sorted_rows(found, "scan_id", "rel_path", "other_path", "similarity") == [
+        (1, "a.txt", "b.txt", 1.0), (1, "b.txt", "a.txt", 1.0),
+        (2, "d.txt", "a.txt", 1.0), (2, "d.txt", "a.txt", 1.0), (2, "d.txt", "b.txt", 1.0), (2, "d.txt", "b.txt", 1.0)]
+
+
+def test_incremental_matches_read_the_listings_once(spark, odd_crawls):
+    found = crawls.incremental_scan_matches(spark, odd_crawls)
+    assert not [path for path in found.inputFiles() if "text_files" in path]
+
+
 def _replay(spark, data_dir):
     loaded = crawls.load_texts(spark, data_dir).toPandas()
     scans = spark.read.parquet(f"{data_dir}/scans.parquet").toPandas()
