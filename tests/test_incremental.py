@@ -1,11 +1,14 @@
 """Crawl-by-crawl jobs against a direct model that replays the crawls one by one, and over a few odd rows."""
 
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearcopy.operators import documents as docs
 from nearcopy.plans import crawls
+from nearcopy.sources.versioned import VersionedTable
 from nearcopy.streaming import listings
 
 
@@ -95,3 +98,27 @@ def test_signature_refresh_equals_fresh_signing(spark, mid_dir):
     signed = docs.with_signature(docs.canonicalize(current, "text"))
     want = {(r.root, r.rel_path): (r.entry_id, r.signature) for r in signed.collect()}
     assert table == want
+
+
+def test_refresh_keeps_stored_values_and_reads_the_corpus_once(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    # made-up signatures, so that a text signed again would show
+    stored = [("/r", "same.txt", 1, digest("one two"), 5, [7]), ("/r", "changed.txt", 2, digest("old text"), 5, [7]),
+              ("/r", "gone.txt", 3, digest("x"), 5, [7]), ("/r", "twice.txt", 4, digest("a b c"), 5, [7])]
+    table.commit(spark.createDataFrame(
+        stored, "root string, rel_path string, entry_id long, _digest string, shingles long, signature array<int>"), 0)
+    texts = [("/r", "same.txt", 11, "one two"), ("/r", "changed.txt", 12, "new text here"), ("/r", "new.txt", 13, ""),
+             (None, "same.txt", 14, "one two"), ("/r", "twice.txt", 15, "a b c"), ("/r", "twice.txt", 15, "a b c")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    corpus = spark.createDataFrame(texts, "root string, rel_path string, entry_id long, text string").withColumn(
+        "text", F.udf(counted, "string").asNondeterministic()("text"))
+    assert listings.refresh_signatures(spark, corpus, table) == 1
+    assert read.value == len(texts)
+    got = sorted((r.entry_id, r.shingles, r.signature == [7]) for r in table.read().collect())
+    assert got == [(11, 5, True), (12, 2, False), (13, 0, False), (14, 1, False), (15, 5, True), (15, 5, True)]
