@@ -122,3 +122,18 @@ def test_refresh_keeps_stored_values_and_reads_the_corpus_once(spark, scratch):
     assert read.value == len(texts)
     got = sorted((r.entry_id, r.shingles, r.signature == [7]) for r in table.read().collect())
     assert got == [(11, 5, True), (12, 2, False), (13, 0, False), (14, 1, False), (15, 5, True), (15, 5, True)]
+
+
+def test_snapshot_rounds_start_from_stored_texts(spark, odd_crawls, monkeypatch):
+    upsert, read = listings.upsert_scans, []
+
+    def watched(spark, loaded, scans, table, applied, errors, quarantine_dir):
+        read.extend([*loaded.inputFiles(), *errors.inputFiles()])
+        return upsert(spark, loaded, scans, table, applied, errors, quarantine_dir)
+
+    monkeypatch.setattr(listings, "upsert_scans", watched)
+    snapshot = listings.corpus_snapshot_upsert(spark, odd_crawls)
+    assert _sorted_rows(snapshot, "rel_path", "scan_id", "entry_id", "text", "loaded_at") == [
+        ("a.txt", 2, 5, "", datetime(2026, 3, 3)), ("b.txt", 1, 3, "word", datetime(2026, 3, 1)),
+        ("d.txt", 2, 7, "word", datetime(2026, 3, 3))]
+    assert read and not [path for path in read if "text_files" in path]
